@@ -2,18 +2,16 @@
 
 Request bodies are parsed once to ``VARIANT`` (``try_parse_json``); a JSON
 list is exploded one level into elements.  Each object element is judged
-field by field from two facts per field, both pure Spark expressions:
+field by field from two facts per field, both built-in expressions:
 
-* its JSON type (``schema_of_variant`` of the field; null when the key is
+* its JSON type (``schema_of_variant`` of the field: null when the key is
   absent, ``VOID`` for a JSON null), and
 * its text value (``try_variant_get(..., 'string')``).
 
-Everything else (trimming, datetime coercion, integer checks, the error list,
-the normalised Bronze event) derives from those facts, so the gate is one
-narrow projection: no shuffle and no Python worker.  The same expressions
-also work inside higher-order functions (``transform`` over a request's
-elements), which the streaming gate uses to count per request without a
-second aggregation.
+Everything else -- trimming, datetime coercion, integer checks, the error
+list and the normalised Bronze event -- derives from those facts in staged
+projections (:func:`with_checks`), so the gate is a narrow, shuffle-free
+pass with no Python worker, and each check is evaluated once per element.
 """
 
 from __future__ import annotations
@@ -24,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake import schema
+from triplake.session import spread
 from triplake.functions.text import unicode_trim
 from triplake.functions.timeparse import (
     EPOCH_TEXT,
@@ -41,13 +40,13 @@ _TWO_POW_63 = "9223372036854775808"
 # --------------------------------------------------------------------------
 
 
-def body_elements(body: Column) -> tuple[Column, Column]:
-    """(elements, is_json) of a raw body.
+def body_elements(body: Column, parsed: bool = False) -> tuple[Column, Column]:
+    """(elements, is_json) of a raw body (or of its parsed variant).
 
     A JSON list gives its elements (one level); any other JSON value gives a
     one-element list; text that is not JSON gives ``[NULL]`` with is_json false.
     """
-    v = F.try_parse_json(body)
+    v = body if parsed else F.try_parse_json(body)
     arr = F.try_variant_get(v, "$", "array<variant>")
     elements = F.when(arr.isNotNull(), arr).otherwise(F.array(v))
     return elements, v.isNotNull()
@@ -59,20 +58,29 @@ def element_json(element: Column, is_json: Column, body: Column) -> Column:
 
 
 def is_object(element: Column) -> Column:
-    return F.coalesce(F.startswith(F.schema_of_variant(element), F.lit("OBJECT")), F.lit(False))
+    """True for a JSON object (``{}`` included); false for anything else or null.
+
+    Casting to a one-field struct succeeds only for objects and costs one key
+    lookup, unlike ``schema_of_variant``, which walks the whole value.
+    """
+    as_struct = F.try_variant_get(element, "$", "struct<__probe:variant>")
+    return as_struct.isNotNull()
 
 
 def unnest_payloads(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of every body, with its position and JSON text.
 
-    Keeps the request columns (payload_id, received_at, source) and adds
-    ``pos``, ``element`` (variant), ``element_json``, ``is_json`` and
-    ``is_object``.  ``[]`` gives no row, or with ``keep_empty`` one row whose
-    ``pos`` is null, so that per-request counts need no second input.
+    Keeps payload_id, received_at and source and adds ``pos``, ``element``
+    (variant), ``element_json``, ``is_json``, ``is_object`` and
+    ``body_bytes``.  ``[]`` gives no row, or with ``keep_empty`` one row
+    whose ``pos`` is null, so per-request counts need no second input.
     """
-    elements, is_json = body_elements(F.col("body"))
+    parsed = spread(requests).select(
+        "payload_id", "received_at", "source", "body", F.try_parse_json("body").alias("_v")
+    )
+    elements, is_json = body_elements(F.col("_v"), parsed=True)
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    exploded = requests.select(
+    exploded = parsed.select(
         "payload_id",
         "received_at",
         "source",
@@ -89,6 +97,7 @@ def unnest_payloads(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
         element_json(F.col("element"), F.col("is_json"), F.col("body")).alias("element_json"),
         "is_json",
         is_object(F.col("element")).alias("is_object"),
+        F.octet_length("body").alias("body_bytes"),
     )
 
 
@@ -121,74 +130,30 @@ class Fact:
         return self.vtype.isin(*_NUMERIC_TYPES) | F.startswith(self.vtype, F.lit("DECIMAL"))
 
 
-def field_fact_exprs(element: Column, name: str) -> tuple[Column, Column]:
-    fv = F.try_variant_get(element, f"$.{name}", "variant")
-    return F.schema_of_variant(fv), F.try_variant_get(fv, "$", "string")
-
-
-def facts_of(element: Column) -> dict[str, Fact]:
-    """Facts computed directly from a variant element (usable inside lambdas)."""
-    out = {}
-    for f in schema.EVENT_FIELDS:
-        t, s = field_fact_exprs(element, f)
-        out[f] = Fact(t, s)
-    return out
-
-
-def _fact_cols(f: str) -> tuple[str, str]:
-    return f"_{f}__t", f"_{f}__s"
-
-
-def with_facts(elements: DataFrame, element_col: str = "element") -> DataFrame:
-    """Materialise every field's facts as columns (computed once per element)."""
-    cols = {}
-    for f in schema.EVENT_FIELDS:
-        t, s = field_fact_exprs(F.col(element_col), f)
-        tc, sc = _fact_cols(f)
-        cols[tc] = t
-        cols[sc] = s
-    return elements.withColumns(cols)
+def _col(field: str, kind: str) -> str:
+    return f"_{field}__{kind}"
 
 
-def facts_from_columns() -> dict[str, Fact]:
-    return {f: Fact(F.col(_fact_cols(f)[0]), F.col(_fact_cols(f)[1])) for f in schema.EVENT_FIELDS}
+def fact(field: str) -> Fact:
+    """The materialised facts of ``field`` (see :func:`with_checks`)."""
+    return Fact(F.col(_col(field, "t")), F.col(_col(field, "s")))
 
 
-def coerce_instant(fact: Fact) -> Column:
-    """A datetime field as an instant, or null when it is not usable."""
-    from_text = F.when(fact.text.rlike(EPOCH_TEXT), epoch_to_instant(fact.text)).otherwise(
-        parse_gate_datetime_text(fact.text)
-    )
-    return F.when(fact.is_string, from_text).when(fact.is_number, epoch_to_instant(fact.text))
-
+def coerce_instant(f: Fact) -> Column:
+    """A datetime field as an instant, or null when it is not usable.
 
-def datetime_status(fact: Fact) -> Column:
-    """'ok', 'null' (JSON null) or 'bad_datetime'; null when the key is absent."""
-    return (
-        F.when(~fact.present, F.lit(None).cast("string"))
-        .when(fact.is_null, F.lit("null"))
-        .when(coerce_instant(fact).isNotNull(), F.lit("ok"))
-        .otherwise(F.lit("bad_datetime"))
-    )
-
-
-def identifier_status(fact: Fact) -> Column:
-    """'ok', 'blank', 'missing' or 'wrong_type' for a required identifier."""
-    return (
-        F.when(~fact.present, F.lit("missing"))
-        .when(~fact.is_string, F.lit("wrong_type"))
-        .when(F.length(unicode_trim(fact.text)) == 0, F.lit("blank"))
-        .otherwise(F.lit("ok"))
+    Strings are ISO dates/datetimes or numeric epoch text; JSON numbers are
+    epoch seconds (milliseconds above 2e10 in magnitude).
+    """
+    from_text = F.when(f.text.rlike(EPOCH_TEXT), epoch_to_instant(f.text)).otherwise(
+        parse_gate_datetime_text(f.text)
     )
+    return F.when(f.is_string, from_text).when(f.is_number, epoch_to_instant(f.text))
 
 
-def trimmed_identifier(fact: Fact) -> Column:
-    return F.when(identifier_status(fact) == "ok", unicode_trim(fact.text))
-
-
-def _count_integral_value(fact: Fact) -> tuple[Column, Column]:
-    """(is_integral, exact value as decimal(38,0) or null on overflow)."""
-    t, s = fact.vtype, fact.text
+def _count_integral_value(f: Fact) -> tuple[Column, Column]:
+    """(is_integral, exact value as decimal(38,0), null on overflow)."""
+    t, s = f.vtype, f.text
     is_dec = F.startswith(t, F.lit("DECIMAL"))
     dbl = s.try_cast("double")
     integral = (
@@ -207,123 +172,180 @@ def _count_integral_value(fact: Fact) -> tuple[Column, Column]:
     return integral, value
 
 
-def count_code(fact: Fact) -> Column:
-    """Error code of passengers_count, or null when it passes."""
-    integral, value = _count_integral_value(fact)
-    in_range = value.isNotNull() & (value >= 0) & (value < F.lit(_TWO_POW_63).cast("decimal(38,0)"))
+def with_checks(df: DataFrame, element_col: str = "element") -> DataFrame:
+    """Add every field's facts, derived values and error code as columns.
+
+    Three projections, each computing its expressions once: (1) JSON type and
+    text per field; (2) trimmed identifiers, instants and the integer value
+    of passengers_count; (3) one error code per field.  Later projections
+    only reference earlier columns, so no check is evaluated twice.
+    """
+    e = F.col(element_col)
+    stage1 = {}
+    for name in schema.EVENT_FIELDS:
+        fv = F.try_variant_get(e, f"$.{name}", "variant")
+        stage1[_col(name, "t")] = F.schema_of_variant(fv)
+        stage1[_col(name, "s")] = F.try_variant_get(fv, "$", "string")
+    df = df.withColumns(stage1)
+
+    stage2 = {}
+    for name in schema.IDENTIFIER_FIELDS:
+        f = fact(name)
+        stage2[_col(name, "trim")] = F.when(f.is_string, unicode_trim(f.text))
+    for name in schema.TIME_FIELDS:
+        stage2[_col(name, "inst")] = coerce_instant(fact(name))
+    integral, value = _count_integral_value(fact("passengers_count"))
+    stage2[_col("passengers_count", "int")] = integral
+    stage2[_col("passengers_count", "val")] = value
+    df = df.withColumns(stage2)
+
+    return df.withColumns({_col(name, "code"): _field_code(name) for name in schema.EVENT_FIELDS})
+
+
+def identifier_status(name: str) -> Column:
+    """'ok', 'blank', 'missing' or 'wrong_type' for a required identifier."""
+    f = fact(name)
     return (
-        F.when(~fact.present | fact.is_null, F.lit(None).cast("string"))
-        .when(~integral, F.lit("wrong_type"))
-        .when(~in_range, F.lit("out_of_range"))
+        F.when(~f.present, F.lit("missing"))
+        .when(~f.is_string, F.lit("wrong_type"))
+        .when(F.length(F.col(_col(name, "trim"))) == 0, F.lit("blank"))
+        .otherwise(F.lit("ok"))
     )
 
 
-def count_value(fact: Fact) -> Column:
-    _, value = _count_integral_value(fact)
-    return F.when(count_code(fact).isNull() & fact.present & ~fact.is_null, value.cast("bigint"))
+def trimmed_identifier(name: str) -> Column:
+    """The Unicode-trimmed identifier when its status is 'ok', else null."""
+    return F.when(identifier_status(name) == "ok", F.col(_col(name, "trim")))
+
+
+def datetime_status(name: str) -> Column:
+    """'ok', 'null' (JSON null) or 'bad_datetime'; null when the key is absent."""
+    f = fact(name)
+    return (
+        F.when(~f.present, F.lit(None).cast("string"))
+        .when(f.is_null, F.lit("null"))
+        .when(F.col(_col(name, "inst")).isNotNull(), F.lit("ok"))
+        .otherwise(F.lit("bad_datetime"))
+    )
+
 
+def instant(name: str) -> Column:
+    return F.col(_col(name, "inst"))
 
-def field_code(name: str, fact: Fact) -> Column:
+
+def _field_code(name: str) -> Column:
     """The contract error code of one field, or null when it passes."""
+    f = fact(name)
     if name in schema.IDENTIFIER_FIELDS:
-        st = identifier_status(fact)
+        st = identifier_status(name)
         return F.when(st != "ok", st)
     if name == "event_timestamp":
         return (
-            F.when(~fact.present, F.lit("missing"))
-            .when(fact.is_null, F.lit("wrong_type"))
-            .when(coerce_instant(fact).isNull(), F.lit("bad_datetime"))
+            F.when(~f.present, F.lit("missing"))
+            .when(f.is_null, F.lit("wrong_type"))
+            .when(instant(name).isNull(), F.lit("bad_datetime"))
         )
     if name in schema.TIME_FIELDS:
-        return F.when(
-            fact.present & ~fact.is_null & coerce_instant(fact).isNull(), F.lit("bad_datetime")
-        )
+        return F.when(f.present & ~f.is_null & instant(name).isNull(), F.lit("bad_datetime"))
     if name == "operator":
-        return F.when(fact.present & ~fact.is_string, F.lit("wrong_type"))
+        return F.when(f.present & ~f.is_string, F.lit("wrong_type"))
     if name == "passengers_count":
-        return count_code(fact)
-    return F.when(fact.present & ~fact.is_null & ~fact.is_string, F.lit("wrong_type"))
+        value = F.col(_col(name, "val"))
+        limit = F.lit(_TWO_POW_63).cast("decimal(38,0)")
+        in_range = value.isNotNull() & (value >= 0) & (value < limit)
+        return (
+            F.when(~f.present | f.is_null, F.lit(None).cast("string"))
+            .when(~F.col(_col(name, "int")), F.lit("wrong_type"))
+            .when(~in_range, F.lit("out_of_range"))
+        )
+    return F.when(f.present & ~f.is_null & ~f.is_string, F.lit("wrong_type"))
 
 
-def _message(name: str, code: Column) -> Column:
-    expr = F.when(
-        (code == "wrong_type") & F.lit(name == "passengers_count"),
-        F.lit(schema.WRONG_TYPE_COUNT_MESSAGE),
-    )
-    for c, msg in schema.ERROR_MESSAGES.items():
-        expr = expr.when(code == c, F.lit(msg))
+def code(name: str) -> Column:
+    """The materialised error code of ``name`` (null when it passes)."""
+    return F.col(_col(name, "code"))
+
+
+def _message(name: str, c: Column) -> Column:
+    expr = None
+    if name == "passengers_count":
+        expr = F.when(c == "wrong_type", F.lit(schema.WRONG_TYPE_COUNT_MESSAGE))
+    for k, msg in schema.ERROR_MESSAGES.items():
+        expr = F.when(c == k, F.lit(msg)) if expr is None else expr.when(c == k, F.lit(msg))
     return expr
 
 
-def error_list(facts: dict[str, Fact]) -> Column:
+def error_list() -> Column:
     """All field errors as array<struct<field, code, message>> in contract order."""
-    entries = []
-    for name in schema.EVENT_FIELDS:
-        code = field_code(name, facts[name])
-        entries.append(
-            F.when(
-                code.isNotNull(),
-                F.struct(
-                    F.lit(name).alias("field"),
-                    code.alias("code"),
-                    _message(name, code).alias("message"),
-                ),
-            )
+    entries = [
+        F.when(
+            code(name).isNotNull(),
+            F.struct(
+                F.lit(name).alias("field"),
+                code(name).alias("code"),
+                _message(name, code(name)).alias("message"),
+            ),
         )
+        for name in schema.EVENT_FIELDS
+    ]
     return F.array_compact(F.array(*entries))
 
 
-def element_verdict(element: Column) -> Column:
-    """'accepted', 'SCHEMA_VALIDATION_FAILED' or 'MALFORMED_PAYLOAD' for one element.
-
-    Pure function of the element, so it can run inside ``transform``.
-    """
-    ok = F.size(error_list(facts_of(element))) == 0
-    return (
-        F.when(~is_object(element), F.lit(schema.REASON_MALFORMED))
-        .when(ok, F.lit("accepted"))
-        .otherwise(F.lit(schema.REASON_SCHEMA))
-    )
-
-
-def normalised_event(facts: dict[str, Fact]) -> list[Column]:
+def normalised_event() -> list[Column]:
     """The 15 Bronze fields of an accepted element, times as instants."""
     cols = []
     for name in schema.EVENT_FIELDS:
-        fact = facts[name]
+        f = fact(name)
         if name in schema.IDENTIFIER_FIELDS:
-            c = trimmed_identifier(fact)
+            c = F.col(_col(name, "trim"))
         elif name in schema.TIME_FIELDS:
-            c = coerce_instant(fact)
+            c = instant(name)
         elif name == "passengers_count":
-            c = count_value(fact)
+            c = F.col(_col(name, "val")).cast("bigint")
         elif name == "operator":
-            c = F.when(~fact.present, F.lit(schema.DEFAULT_OPERATOR)).otherwise(fact.text)
+            c = F.when(~f.present, F.lit(schema.DEFAULT_OPERATOR)).otherwise(f.text)
         else:
-            c = F.when(fact.is_string, fact.text)
+            c = F.when(f.is_string, f.text)
         cols.append(c.alias(name))
     return cols
 
 
+def _with_verdict(checked: DataFrame) -> DataFrame:
+    return checked.withColumn("errors", F.when(F.col("is_object"), error_list())).withColumn(
+        "verdict",
+        F.when(F.col("element").isNull() & F.col("is_json"), F.lit(None).cast("string"))
+        .when(~F.col("is_object"), F.lit(schema.REASON_MALFORMED))
+        .when(F.size("errors") == 0, F.lit("accepted"))
+        .otherwise(F.lit(schema.REASON_SCHEMA)),
+    )
+
+
 # --------------------------------------------------------------------------
 # Gate outputs
 # --------------------------------------------------------------------------
 
 
 def judged_elements(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Unnested elements with their facts, error list and verdict.
+    """Unnested elements with their checks, error list and ``verdict``.
 
-    With ``keep_empty`` a body ``[]`` keeps one row with null pos and verdict.
+    ``verdict`` is 'accepted', 'SCHEMA_VALIDATION_FAILED' or
+    'MALFORMED_PAYLOAD'; with ``keep_empty`` a body ``[]`` keeps one row
+    whose pos and verdict are null.
     """
-    elems = with_facts(unnest_payloads(requests, keep_empty))
-    facts = facts_from_columns()
-    errors = error_list(facts)
-    return elems.withColumn("errors", F.when(F.col("is_object"), errors)).withColumn(
-        "verdict",
-        F.when(F.col("pos").isNull(), F.lit(None).cast("string"))
-        .when(~F.col("is_object"), F.lit(schema.REASON_MALFORMED))
-        .when(F.size("errors") == 0, F.lit("accepted"))
-        .otherwise(F.lit(schema.REASON_SCHEMA)),
+    checked = with_checks(unnest_payloads(requests, keep_empty))
+    judged = _with_verdict(checked)
+    return judged.withColumn(
+        "verdict", F.when(F.col("pos").isNotNull(), F.col("verdict"))
+    )
+
+
+def judge_texts(df: DataFrame, text_col: str) -> DataFrame:
+    """Judge each text of ``text_col`` as one element (no list unnesting)."""
+    e = df.withColumn("element", F.try_parse_json(F.col(text_col)))
+    e = e.withColumn("is_json", F.col("element").isNotNull())
+    e = with_checks(e.withColumn("is_object", is_object(F.col("element"))))
+    return _with_verdict(e).withColumn(
+        "verdict", F.coalesce(F.col("verdict"), F.lit(schema.REASON_MALFORMED))
     )
 
 
@@ -348,34 +370,31 @@ def malformed_elements(requests: DataFrame) -> DataFrame:
 
 def identifier_trim(requests: DataFrame) -> DataFrame:
     """Trimmed identifiers and their status for every object element."""
-    e = with_facts(unnest_payloads(requests).filter(F.col("is_object")))
-    facts = facts_from_columns()
+    e = with_checks(unnest_payloads(requests).filter(F.col("is_object")))
     out = [F.col("payload_id"), F.col("pos")]
     for f in schema.IDENTIFIER_FIELDS:
-        out += [trimmed_identifier(facts[f]).alias(f), identifier_status(facts[f]).alias(f"{f}_status")]
+        out += [trimmed_identifier(f).alias(f), identifier_status(f).alias(f"{f}_status")]
     return e.select(*out)
 
 
 def timestamp_coercion(requests: DataFrame) -> DataFrame:
     """Each present datetime field of every object element as an instant + status."""
-    e = with_facts(unnest_payloads(requests).filter(F.col("is_object")))
-    facts = facts_from_columns()
+    e = with_checks(unnest_payloads(requests).filter(F.col("is_object")))
     per_field = F.array(
         *[
             F.when(
-                facts[f].present,
+                fact(f).present,
                 F.struct(
                     F.lit(f).alias("field"),
-                    F.when(datetime_status(facts[f]) == "ok", coerce_instant(facts[f])).alias("instant"),
-                    datetime_status(facts[f]).alias("status"),
+                    F.when(datetime_status(f) == "ok", instant(f)).alias("instant"),
+                    datetime_status(f).alias("status"),
                 ),
             )
             for f in schema.TIME_FIELDS
         ]
     )
-    return (
-        e.select("payload_id", "pos", F.explode(F.array_compact(per_field)).alias("x"))
-        .select("payload_id", "pos", "x.field", "x.instant", "x.status")
+    return e.select("payload_id", "pos", F.explode(F.array_compact(per_field)).alias("x")).select(
+        "payload_id", "pos", "x.field", "x.instant", "x.status"
     )
 
 
@@ -388,16 +407,17 @@ def contract_errors(requests: DataFrame) -> DataFrame:
 
 
 def accepted_from_judged(judged: DataFrame) -> DataFrame:
-    facts = facts_from_columns()
+    """Normalised events of the accepted rows of :func:`judged_elements`."""
     return judged.filter(F.col("verdict") == "accepted").select(
         "payload_id",
         "pos",
         utc_date(F.col("received_at")).alias("ingest_date"),
-        *normalised_event(facts),
+        *normalised_event(),
     )
 
 
 def rejected_from_judged(judged: DataFrame) -> DataFrame:
+    """Dead-letter envelopes of the rejected rows of :func:`judged_elements`."""
     malformed = F.col("verdict") == schema.REASON_MALFORMED
     return judged.filter(F.col("verdict") != "accepted").select(
         "payload_id",
