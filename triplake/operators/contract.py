@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from triplake import schema
 from triplake.session import spread
+from triplake.functions.keys import dlq_key
 from triplake.functions.text import unicode_trim
 from triplake.functions.timeparse import (
     EPOCH_TEXT,
@@ -416,10 +417,15 @@ def accepted_from_judged(judged: DataFrame) -> DataFrame:
     )
 
 
-def rejected_from_judged(judged: DataFrame) -> DataFrame:
-    """Dead-letter envelopes of the rejected rows of :func:`judged_elements`."""
+def rejected_from_judged(judged: DataFrame, with_key: bool = False) -> DataFrame:
+    """Dead-letter envelopes of the rejected rows of :func:`judged_elements`.
+
+    With ``with_key`` the storage key (``dlq_key``) is added.
+    """
     malformed = F.col("verdict") == schema.REASON_MALFORMED
+    extra = [dlq_key(F.col("received_at"), F.col("verdict")).alias("dlq_key")] if with_key else []
     return judged.filter(F.col("verdict") != "accepted").select(
+        *extra,
         "payload_id",
         "pos",
         utc_date(F.col("received_at")).alias("ingest_date"),

@@ -6,59 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake import schema
+from triplake.functions.keys import bronze_key, dlq_key
 from triplake.functions.numeric import int_div, pct_round2
-from triplake.functions.timeparse import utc_date, utc_hour_start
+from triplake.functions.timeparse import utc_hour_start
 from triplake.operators import contract as C
 
 
-def _stamp(ts: Column) -> Column:
-    """Storage stamp: UTC yyyyMMddTHHmmss + six fraction digits + Z."""
-    return F.date_format(ts, "yyyyMMdd'T'HHmmssSSSSSS'Z'")
-
-
-def bronze_key(ingest_date: Column, trip_id: Column, received_at: Column, event_id: Column) -> Column:
-    """Bronze object key of an accepted event ('/' in the trip id becomes '_')."""
-    evt = F.coalesce(F.nullif(event_id, F.lit("")), F.lit("noevt"))
-    return F.concat(
-        F.lit("train_events/ingest_date="),
-        F.date_format(ingest_date, "yyyy-MM-dd"),
-        F.lit("/trip_id="),
-        F.replace(trip_id, F.lit("/"), F.lit("_")),
-        F.lit("/"),
-        _stamp(received_at),
-        F.lit("_"),
-        evt,
-        F.lit(".json"),
-    )
-
-
-def dlq_key(ingest_date: Column, reason_code: Column, received_at: Column) -> Column:
-    """Dead-letter object key of a rejected element."""
-    return F.concat(
-        F.lit("schema_rejected/ingest_date="),
-        F.date_format(ingest_date, "yyyy-MM-dd"),
-        F.lit("/reason="),
-        reason_code,
-        F.lit("/"),
-        _stamp(received_at),
-        F.lit(".json"),
-    )
-
-
 def record_keys(requests: DataFrame) -> DataFrame:
     """The storage key of every element: Bronze for accepted, dead-letter otherwise."""
     j = C.judged_elements(requests)
-    ingest_date = utc_date(F.col("received_at"))
     accepted = F.col("verdict") == "accepted"
     key = F.when(
         accepted,
         bronze_key(
-            ingest_date,
-            C.trimmed_identifier("trip_id"),
             F.col("received_at"),
+            C.trimmed_identifier("trip_id"),
             F.when(C.fact("event_id").is_string, C.fact("event_id").text),
         ),
-    ).otherwise(dlq_key(ingest_date, F.col("verdict"), F.col("received_at")))
+    ).otherwise(dlq_key(F.col("received_at"), F.col("verdict")))
     return j.select(
         "payload_id",
         "pos",

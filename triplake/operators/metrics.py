@@ -139,11 +139,14 @@ def delay_histogram(silver: DataFrame, edges=schema.DEFAULT_BAND_EDGES) -> DataF
     )
 
 
-_DELAY_ORDER = [
-    F.col("delay_minutes").desc(),
-    F.col("trip_id").asc_nulls_last(),
-    F.col("event_timestamp").desc_nulls_last(),
-]
+def _delay_order() -> list[Column]:
+    return [
+        F.col("delay_minutes").desc(),
+        F.col("trip_id").asc_nulls_last(),
+        F.col("event_timestamp").desc_nulls_last(),
+    ]
+
+
 _LIST_COLUMNS = [
     "trip_id",
     "train_number",
@@ -160,14 +163,14 @@ def delayed_trips(silver: DataFrame, min_delay: float = 5.0, limit: int = 50) ->
         raise ValueError("limit must be between 1 and 1000")
     rows = silver.filter(F.col("delay_minutes") > F.lit(float(min_delay)))
     cols = _LIST_COLUMNS + ["scheduled_arrival", "actual_arrival"]
-    ranked = _ranked(rows.select(*cols, "event_timestamp"), _DELAY_ORDER, limit)
+    ranked = _ranked(rows.select(*cols, "event_timestamp"), _delay_order(), limit)
     return ranked.select(F.col("rank").cast("int"), *cols)
 
 
 def worst_delays(silver: DataFrame, limit: int = 10) -> DataFrame:
     """The largest known delays, with no threshold."""
     rows = silver.filter(F.col("delay_minutes").isNotNull())
-    ranked = _ranked(rows.select(*_LIST_COLUMNS, "event_timestamp"), _DELAY_ORDER, limit)
+    ranked = _ranked(rows.select(*_LIST_COLUMNS, "event_timestamp"), _delay_order(), limit)
     return ranked.select(F.col("rank").cast("int"), *_LIST_COLUMNS)
 
 
@@ -175,20 +178,21 @@ class TripIntegrityError(RuntimeError):
     """Several Silver rows hold one trip id."""
 
 
-def trip_lookup(silver: DataFrame, trip_id: str | None, check: bool = True) -> DataFrame:
+def trip_lookup(silver: DataFrame, trip_id: str | None, strict: bool = False) -> DataFrame:
     """The Silver row of one trip by exact id (no trimming, case-sensitive).
 
-    With ``check`` the matches are counted first (a pushed-down, pruned scan)
-    and more than one raises :class:`TripIntegrityError` after logging; use
-    ``check=False`` to get any one of the rows instead.
+    The matches are counted first (a pushed-down, pruned scan; Silver files
+    are sorted by trip_id so row groups are skipped).  Several matches are an
+    integrity error: it is logged and one row is returned, or with ``strict``
+    :class:`TripIntegrityError` is raised.
     """
     if trip_id is None:
         return silver.limit(0)
     matches = silver.filter(F.col("trip_id") == F.lit(trip_id))
-    if check:
-        n = matches.select("trip_id").limit(2).count()
-        if n > 1:
-            log.error("integrity error: several Silver rows for trip_id %r", trip_id)
+    n = matches.select("trip_id").limit(2).count()
+    if n > 1:
+        log.error("integrity error: several Silver rows for trip_id %r", trip_id)
+        if strict:
             raise TripIntegrityError(f"several Silver rows for trip_id {trip_id!r}")
     return matches.limit(1)
 

@@ -54,17 +54,22 @@ def usable_parsed(bronze: DataFrame) -> DataFrame:
     return parsed.filter(ok)
 
 
-def _actual_inverted() -> Column:
-    return F.coalesce(F.col("actual_arrival") < F.col("actual_departure"), F.lit(False))
+def _actual_inverted(prefix: str = "") -> Column:
+    arr, dep = F.col(f"{prefix}actual_arrival"), F.col(f"{prefix}actual_departure")
+    return F.coalesce(arr < dep, F.lit(False))
 
 
-def _scheduled_inverted() -> Column:
-    return F.coalesce(F.col("scheduled_arrival") < F.col("scheduled_departure"), F.lit(False))
+def _scheduled_inverted(prefix: str = "") -> Column:
+    arr, dep = F.col(f"{prefix}scheduled_arrival"), F.col(f"{prefix}scheduled_departure")
+    return F.coalesce(arr < dep, F.lit(False))
 
 
-def temporal_violation() -> Column:
-    """Never-null flag: arrival before departure in the actual or scheduled pair."""
-    return _actual_inverted() | _scheduled_inverted()
+def temporal_violation(prefix: str = "") -> Column:
+    """Never-null flag: arrival before departure in the actual or scheduled pair.
+
+    ``prefix`` selects parsed time columns stored under prefixed names.
+    """
+    return _actual_inverted(prefix) | _scheduled_inverted(prefix)
 
 
 def temporal_reason() -> Column:

@@ -87,6 +87,11 @@ BRONZE_SCHEMA = T.StructType(
     BRONZE_EVENT_SCHEMA.fields + [T.StructField("ingest_date", T.DateType())]
 )
 
+# Quarantined Bronze rows: the stored columns plus the reason.
+QUARANTINE_SCHEMA = T.StructType(
+    BRONZE_SCHEMA.fields + [T.StructField("quarantine_reason", T.StringType())]
+)
+
 _SILVER_TYPES = {
     "passengers_count": T.LongType(),
     "delay_minutes": T.DoubleType(),
