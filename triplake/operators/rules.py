@@ -84,8 +84,12 @@ def temporal_valid(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~temporal_violation())
 
 
-def temporal_rejects(parsed: DataFrame) -> DataFrame:
-    """Rows failing the guard, in the temporal dead-letter format (UTC text times)."""
+def temporal_rejects(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows failing the guard, in the temporal dead-letter format (UTC text times).
+
+    ``keep`` names extra columns to carry along (e.g. ``ingest_date`` for a
+    write partitioned by day).
+    """
     bad = parsed.filter(temporal_violation())
     cols = [
         instant_to_text(F.col(f)).alias(f) if f in schema.TIME_FIELDS else F.col(f)
@@ -95,6 +99,7 @@ def temporal_rejects(parsed: DataFrame) -> DataFrame:
         *cols,
         F.lit(schema.TEMPORAL_REASON_CODE).alias("reason_code"),
         temporal_reason().alias("reason_human"),
+        *keep,
     )
 
 
@@ -109,11 +114,12 @@ def delay_rule(
     valid: DataFrame,
     threshold: int = schema.DEFAULT_THRESHOLD_MIN,
     load_time: dt.datetime | Column | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Delay minutes, delayed flag, status, trip date and load stamp; Silver order.
 
     ``load_time`` is a timezone-aware datetime, a Column, or None for the
-    time of the query.
+    time of the query.  ``keep`` names extra input columns to carry along.
     """
     delay = delay_minutes_from_seconds(delay_seconds())
     is_delayed = F.when(delay.isNotNull(), delay > F.lit(int(threshold)))
@@ -137,4 +143,4 @@ def delay_rule(
             "processed_at": stamp,
         }
     )
-    return out.select(*schema.SILVER_COLUMNS)
+    return out.select(*schema.SILVER_COLUMNS, *keep)

@@ -7,9 +7,8 @@ wrote), apply the delay rule, keep the latest valid update per trip, merge it
 into the current Silver version and commit the result as a new version.
 
 Bronze is scanned once: the tagged frame (text row + parsed times +
-quarantine reason + guard flag) is persisted and feeds the three outputs,
-and the audit counts are collected with ``Observation`` during the writes
-rather than by extra jobs.
+quarantine reason + guard flag) is persisted; one aggregate over it gives the
+audit counts and materialises it, and it then feeds the three outputs.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake import schema
@@ -117,20 +116,19 @@ def load(
 
     tagged = tag_bronze(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = Observation(f"bronze_counts_{run_id}")
-        observed = tagged.observe(
-            counts,
+        # One aggregate over the tagged rows: the audit counts, and the action
+        # that materialises the persisted frame for the writes below.
+        valid_flag = F.col("_quarantine").isNull() & ~F.col("_inverted")
+        audit = tagged.agg(
             F.count(F.lit(1)).alias("events_read"),
             F.count(F.col("_quarantine")).alias("quarantined"),
             F.count(F.when(F.col("_inverted"), 1)).alias("temporal_rejected"),
-        )
-        # Writing the quarantine is also the action that fills the observation.
-        storage.write_rows_json(quarantined_rows(observed), f"{paths.quarantine}/load={run_id}")
-        audit = dict(counts.get)
-        audit["valid_events"] = audit["events_read"] - audit["quarantined"] - audit["temporal_rejected"]
+            F.count(F.when(valid_flag, 1)).alias("valid_events"),
+            F.countDistinct(F.when(valid_flag, F.col("trip_id"))).alias("distinct_trips"),
+        ).first().asDict()
+        storage.write_rows_json(quarantined_rows(tagged), f"{paths.quarantine}/load={run_id}")
         if audit["events_read"] == 0:
             silver = store.read(base_version)
-            audit["distinct_trips"] = 0
             return LoadResult(silver, base_version, _finish_audit(audit, silver))
 
         usable = parsed_usable(tagged)
@@ -140,12 +138,9 @@ def load(
         )
         valid = usable.filter(~F.col("_inverted")).drop("_inverted")
         source = state.latest_per_trip(rules.delay_rule(valid, threshold, load_time))
-        src_obs = Observation(f"source_counts_{run_id}")
-        source = source.observe(src_obs, F.count(F.lit(1)).alias("distinct_trips"))
         merged = merge(store.read(base_version), source, mode)
         new_version = base_version + 1 if version is None else version
         store.write_version(merged, new_version)
-        audit.update(src_obs.get)
     finally:
         tagged.unpersist()
     silver = store.read(new_version)
@@ -174,6 +169,23 @@ def audit_frame(spark: SparkSession, audit: dict) -> DataFrame:
     return spark.createDataFrame([tuple(audit[c] for c in AUDIT_COLUMNS)], fields)
 
 
+def silver_from_events(
+    events: DataFrame,
+    threshold: int = schema.DEFAULT_THRESHOLD_MIN,
+    load_time: dt.datetime | None = None,
+) -> DataFrame:
+    """Silver built into an empty table from events whose times are instants.
+
+    Rows that cannot identify a trip update are dropped, the temporal guard
+    removes inverted updates, and the latest valid update per trip is kept.
+    """
+    ok = rules.quarantine_reason(
+        F.col("trip_id"), F.col("current_station_id"), F.col("event_timestamp")
+    ).isNull()
+    valid = rules.temporal_valid(events.filter(ok))
+    return state.latest_per_trip(rules.delay_rule(valid, threshold, load_time))
+
+
 # --------------------------------------------------------------------------
 # Comparing Silver tables
 # --------------------------------------------------------------------------
@@ -253,29 +265,48 @@ def replay_by_ingest_day(
 ) -> LoadResult:
     """Load Bronze one ingest day at a time in newest mode, as scheduled runs do.
 
-    Each day is one load (its own Silver version and its own temporal
-    rejects folder) with load_time = midnight UTC after that day.  The loop
-    runs on the driver only over the list of days; every load is a
-    distributed job reading the previous day's committed version.
+    Each day's load uses load_time = midnight UTC after that day and commits
+    its own Silver version on top of the previous day's.  Bronze is parsed,
+    quarantined and guarded once: quarantined rows and temporal rejects are
+    written in one job each, partitioned by ingest day (each day's rejects
+    written once), and the valid, delay-annotated rows are staged partitioned
+    by ingest day, so each daily merge reads only its own partition plus the
+    previous version.  The driver loops over the list of days only.
     """
+    tagged = tag_bronze(bronze)
+    quarantined_rows(tagged).write.mode("overwrite").partitionBy("ingest_date").json(
+        f"{paths.quarantine}/replay"
+    )
+    usable = parsed_usable(tagged)
+    rejects = rules.temporal_rejects(usable.drop("_inverted"), keep=("ingest_date",))
+    rejects.write.mode("overwrite").partitionBy("ingest_date").json(f"{paths.temporal_dlq}/replay")
+    staging = f"{paths.state}/replay_staging"
+    valid = usable.filter(~F.col("_inverted")).drop("_inverted")
+    stamped = rules.delay_rule(
+        valid.withColumn("_ingest_date", F.col("ingest_date")),
+        threshold,
+        _midnight_after_col(F.col("ingest_date")),
+        keep=("_ingest_date",),
+    )
+    stamped.write.mode("overwrite").partitionBy(
+        "_ingest_date"
+    ).parquet(staging)
     days = [r[0] for r in bronze.select("ingest_date").distinct().orderBy("ingest_date").collect()]
     store.write_version(initial, 0)
-    result = LoadResult(store.read(0), 0, {})
+    version = 0
+    staged = spark.read.parquet(staging)
     for day in days:
         if day is None:
             continue
-        day_rows = bronze.filter(F.col("ingest_date") == F.lit(day))
-        result = load(
-            spark,
-            day_rows,
-            store,
-            paths,
-            threshold,
-            load_time=midnight_after(day),
-            mode="newest",
-            run_id=f"day={day.isoformat()}",
-        )
-    return result
+        source = state.latest_per_trip(staged.filter(F.col("_ingest_date") == F.lit(day)).drop("_ingest_date"))
+        merged = merge(store.read(version), source, "newest")
+        store.write_version(merged, version + 1)
+        version += 1
+    return LoadResult(store.read(version), version, {})
+
+
+def _midnight_after_col(day: Column) -> Column:
+    return F.timestamp_seconds((F.unix_date(day) + F.lit(1)).cast("bigint") * F.lit(86400))
 
 
 def fold_newest(
