@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake import schema
-from triplake.functions.numeric import avg_round2, pct_round2, round_ratio2
+from triplake.functions.numeric import avg_round2, exact_sum, pct_round2, round_ratio2
 from triplake.functions.timeparse import seconds_between, utc_date, utc_hour
 
 log = logging.getLogger(__name__)
@@ -55,11 +55,20 @@ def by_station(silver: DataFrame, limit: int = 20) -> DataFrame:
     """Stations ranked by the average delay of trips whose latest update was there."""
     if not 1 <= int(limit) <= 200:
         raise ValueError("limit must be between 1 and 200")
-    grouped = silver.groupBy("current_station_id").agg(
+    # Two levels: per (station, name) the numeric partials run in a hash
+    # aggregation over all rows; the roll-up to station, where the name
+    # minimum needs a sort-based aggregation, then sees one row per pair.
+    pairs = silver.groupBy("current_station_id", "current_station_name").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("delay_minutes").alias("_n"),
+        exact_sum(F.col("delay_minutes")).alias("_sum"),
+        _count_status(schema.DELAYED).alias("_delayed"),
+    )
+    grouped = pairs.groupBy("current_station_id").agg(
         F.min("current_station_name").alias("station_name"),
-        F.count(F.lit(1)).alias("trips"),
-        avg_round2(F.col("delay_minutes")).alias("avg_delay_minutes"),
-        _count_status(schema.DELAYED).alias("delayed"),
+        F.sum("_rows").alias("trips"),
+        round_ratio2(F.sum("_sum"), F.sum("_n")).alias("avg_delay_minutes"),
+        F.sum("_delayed").alias("delayed"),
     )
     order = [F.col("avg_delay_minutes").desc_nulls_last(), F.col("current_station_id").asc_nulls_last()]
     return _ranked(grouped, order, limit).select(
