@@ -130,3 +130,22 @@ def test_silver_stream_equals_batch_newest_fold(spark, tmp_path):
     alerts = ssilver.final_alerts(start, final).collect()
     assert [r["trip_id"] for r in alerts] == ["A"]
     assert ssilver.latest_punctuality(spark, paths).first()["total_trips"] == 2
+
+
+def test_legacy_one_document_per_file_layout(spark, tmp_path):
+    import json
+
+    root = tmp_path / "train_events"
+    docs = [
+        ("2024-09-21", "A_B", {"trip_id": "A/B", "current_station_id": "S1", "event_timestamp": "2024-09-21T10:00:00Z"}),
+        ("2024-09-22", "C", {"trip_id": "C", "current_station_id": "S2", "event_timestamp": "2024-09-22T10:00:00Z",
+                             "passengers_count": 12}),
+    ]
+    for day, folder, doc in docs:
+        d = root / f"ingest_date={day}" / f"trip_id={folder}"
+        d.mkdir(parents=True)
+        (d / "20240921T100000000000Z_evt.json").write_text(json.dumps(doc, indent=2))
+    rows = {r["trip_id"]: r for r in storage.read_bronze_documents(spark, str(root)).collect()}
+    assert set(rows) == {"A/B", "C"}
+    assert rows["A/B"]["ingest_date"] == dt.date(2024, 9, 21)
+    assert rows["C"]["passengers_count"] == 12

@@ -445,14 +445,27 @@ def ingest_gate_batch(spark, data_dir):
     return gate.gate_batch(spark, requests, _lake(spark, "gate"))
 
 
-def payloads_to_kpis(spark, data_dir, threshold: int = schema.DEFAULT_THRESHOLD_MIN):
-    """Gate -> Bronze -> load into an empty Silver -> refreshed view -> punctuality."""
+def payloads_to_kpis(
+    spark,
+    data_dir,
+    threshold: int = schema.DEFAULT_THRESHOLD_MIN,
+    lake: str | None = None,
+    skip_gate: bool = False,
+    skip_load: bool = False,
+):
+    """Gate -> Bronze -> load into an empty Silver -> refreshed view -> punctuality.
+
+    With ``lake`` an existing lake folder is used; ``skip_gate`` reuses its
+    Bronze and ``skip_load`` its current Silver version.
+    """
     requests = _requests(spark, data_dir)
-    paths = _lake(spark, "e2e")
-    gate.gate_batch(spark, requests, paths)
-    bronze = storage.read_bronze(spark, paths.bronze)
+    paths = storage.LakePaths(lake) if lake else _lake(spark, "e2e")
+    if not skip_gate:
+        gate.gate_batch(spark, requests, paths)
     store = storage.SilverStore(spark, paths.silver)
-    load.load(spark, bronze, store, paths, threshold, DEFAULT_LOAD_TIME)
+    if not skip_load:
+        bronze = storage.read_bronze(spark, paths.bronze)
+        load.load(spark, bronze, store, paths, threshold, DEFAULT_LOAD_TIME)
     view = SilverView(spark, store)
     view.refresh()
     return metrics.punctuality(view.table())

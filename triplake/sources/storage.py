@@ -99,6 +99,26 @@ def read_bronze(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
     return spark.read.schema(schema.BRONZE_SCHEMA).format(fmt).load(path)
 
 
+def read_bronze_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Bronze stored as one JSON document per file (``ingest_date=D/trip_id=T/*.json``).
+
+    Files are found recursively, so the ``trip_id=`` folder names (which
+    hold an altered id) never replace the stored ``trip_id``; the ingest day
+    is taken from each file's path.  A file that is not valid JSON reads as
+    a row of nulls, which the load's quarantine sets aside.
+    """
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], schema.BRONZE_SCHEMA)
+    df = (
+        spark.read.schema(schema.BRONZE_EVENT_SCHEMA)
+        .option("multiLine", "true")
+        .option("recursiveFileLookup", "true")
+        .json(path)
+    )
+    day = F.regexp_extract(F.col("_metadata.file_path"), r"ingest_date=(\d{4}-\d{2}-\d{2})", 1)
+    return df.select(*schema.EVENT_FIELDS, F.nullif(day, F.lit("")).cast("date").alias("ingest_date"))
+
+
 # --------------------------------------------------------------------------
 # Dead-letter stores
 # --------------------------------------------------------------------------
