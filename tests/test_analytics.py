@@ -153,3 +153,17 @@ def test_retried_payloads_brute_force(spark, sf001):
 def test_anomalies_have_reasons(spark, sf001):
     out = jobs.anomalous_event_detection(spark, sf001)
     assert out.filter(F.size("reasons") == 0).count() == 0
+
+
+def test_station_name_tidying(spark):
+    from tests.builders import bronze_rows
+
+    rows = [
+        {"current_station_id": "1", "current_station_name": n}
+        for n in ["Weißenbach", "WEISSENBACH", " Weißenbach ", "Weiß  enbach"]
+    ] + [{"current_station_id": "2", "current_station_name": "Solo"}]
+    out = quality.station_name_conflicts(bronze_rows(spark, rows)).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r["current_station_id"], r["raw_names"], r["tidy_names"]) == ("1", 4, 2)
+    assert r["names"] == sorted(r["names"])

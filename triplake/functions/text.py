@@ -22,6 +22,11 @@ def is_blank(col: Column) -> Column:
     return F.length(unicode_trim(col)) == 0
 
 
+def case_fold(col: Column) -> Column:
+    """Lower case, plus the full case-folding of sharp s (ß and ẞ fold to 'ss')."""
+    return F.replace(F.lower(col), F.lit("ß"), F.lit("ss"))
+
+
 def tidy_name(col: Column) -> Column:
     """Collapse white-space runs to one space, trim and case-fold."""
-    return F.lower(unicode_trim(F.regexp_replace(col, _SPACE_RUN, " ")))
+    return case_fold(unicode_trim(F.regexp_replace(col, _SPACE_RUN, " ")))

@@ -26,7 +26,6 @@ from triplake.operators import (
     metrics,
     quality,
     rules,
-    state,
 )
 from triplake.plans import gate, load
 from triplake.plans.view import SilverView, bind_frame
