@@ -68,12 +68,16 @@ def upsert_newest(target: DataFrame, source: DataFrame) -> DataFrame:
 
     Order: event_timestamp, then processed_at, then event_id, nulls lowest.
     Repeated target trip ids collapse to one row; null-key target rows are
-    kept unchanged.
+    kept unchanged.  ``source`` may hold several rows per trip (e.g. every
+    valid update of a load, all stamped with one load time): the same window
+    then also picks the latest update, as ``latest_per_trip`` would.
     """
     cols = schema.SILVER_COLUMNS
     t = target.select(*cols)
     null_keys = t.filter(F.col("trip_id").isNull())
-    both = t.filter(F.col("trip_id").isNotNull()).unionByName(source.select(*cols))
+    both = t.filter(F.col("trip_id").isNotNull()).unionByName(
+        source.select(*cols).filter(F.col("trip_id").isNotNull())
+    )
     w = Window.partitionBy("trip_id").orderBy(
         F.col("event_timestamp").desc_nulls_last(),
         F.col("processed_at").desc_nulls_last(),

@@ -137,7 +137,10 @@ def load(
             f"{paths.temporal_dlq}/load={run_id}",
         )
         valid = usable.filter(~F.col("_inverted")).drop("_inverted")
-        source = state.latest_per_trip(rules.delay_rule(valid, threshold, load_time))
+        rows = rules.delay_rule(valid, threshold, load_time)
+        # In newest mode the merge's own per-trip window picks the latest
+        # update (all rows share the load stamp), so one shuffle suffices.
+        source = rows if mode == "newest" else state.latest_per_trip(rows)
         merged = merge(store.read(base_version), source, mode)
         new_version = base_version + 1 if version is None else version
         store.write_version(merged, new_version)
@@ -298,7 +301,7 @@ def replay_by_ingest_day(
     for day in days:
         if day is None:
             continue
-        source = state.latest_per_trip(staged.filter(F.col("_ingest_date") == F.lit(day)).drop("_ingest_date"))
+        source = staged.filter(F.col("_ingest_date") == F.lit(day)).drop("_ingest_date")
         merged = merge(store.read(version), source, "newest")
         store.write_version(merged, version + 1)
         version += 1
