@@ -205,12 +205,17 @@ def duplicate_event_ids(bronze: DataFrame) -> DataFrame:
 
 def stale_updates(latest: DataFrame, silver: DataFrame) -> DataFrame:
     """Trips whose newest Bronze update is older than their Silver row."""
+    # Silver side: per trip, the newest event time and the (smallest) status
+    # among the rows at that time -- one window, then a small aggregation.
+    newest = F.max("event_timestamp").over(Window.partitionBy("trip_id"))
     s = (
         silver.filter(F.col("trip_id").isNotNull())
+        .withColumn("_newest", newest)
+        .filter(F.col("event_timestamp").eqNullSafe(F.col("_newest")))
         .groupBy("trip_id")
         .agg(
-            F.max("event_timestamp").alias("silver_event_timestamp"),
-            F.max_by("delay_status", "event_timestamp").alias("silver_status"),
+            F.max("_newest").alias("silver_event_timestamp"),
+            F.min("delay_status").alias("silver_status"),
         )
     )
     b = latest.select(

@@ -17,21 +17,29 @@ from pyspark.sql import functions as F
 from triplake import schema
 
 
-def _tie_hash() -> Column:
-    # Deterministic last tie-break among rows equal on every ordering key.
-    return F.xxhash64(*[F.col(c) for c in schema.SILVER_COLUMNS if c != "processed_at"])
+# Last tie-break among rows equal on every ordering key: the remaining
+# columns in Silver order, ascending, nulls last.  It is only consulted
+# among ties, and it makes the chosen row fully determined.
+_TIE_COLUMNS = [
+    c for c in schema.SILVER_COLUMNS if c not in ("event_timestamp", "event_id", "processed_at")
+]
+
+
+def _tie_break() -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in _TIE_COLUMNS]
 
 
 def latest_per_trip(rows: DataFrame) -> DataFrame:
     """One whole row per trip_id: greatest event_timestamp, then event_id.
 
-    Nulls sort lowest in both keys.  Older rows never fill the winner's nulls.
+    Nulls sort lowest in both keys; remaining ties go to the row that is
+    smallest on the other columns in Silver order.  Older rows never fill the winner's nulls.
     Rows with a null trip_id are not trips and are dropped.
     """
     w = Window.partitionBy("trip_id").orderBy(
         F.col("event_timestamp").desc_nulls_last(),
         F.col("event_id").desc_nulls_last(),
-        _tie_hash().desc(),
+        *_tie_break(),
     )
     return (
         rows.filter(F.col("trip_id").isNotNull())
@@ -82,7 +90,7 @@ def upsert_newest(target: DataFrame, source: DataFrame) -> DataFrame:
         F.col("event_timestamp").desc_nulls_last(),
         F.col("processed_at").desc_nulls_last(),
         F.col("event_id").desc_nulls_last(),
-        _tie_hash().desc(),
+        *_tie_break(),
     )
     newest = both.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
     return newest.unionByName(null_keys)
