@@ -268,12 +268,12 @@ def code(name: str) -> Column:
 
 
 def _message(name: str, c: Column) -> Column:
-    expr = None
+    """Human message of an error code: one lookup in a constant map."""
+    messages = dict(schema.ERROR_MESSAGES)
     if name == "passengers_count":
-        expr = F.when(c == "wrong_type", F.lit(schema.WRONG_TYPE_COUNT_MESSAGE))
-    for k, msg in schema.ERROR_MESSAGES.items():
-        expr = F.when(c == k, F.lit(msg)) if expr is None else expr.when(c == k, F.lit(msg))
-    return expr
+        messages["wrong_type"] = schema.WRONG_TYPE_COUNT_MESSAGE
+    table = F.create_map(*[F.lit(x) for kv in messages.items() for x in kv])
+    return F.element_at(table, c)
 
 
 def error_list() -> Column:
