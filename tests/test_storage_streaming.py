@@ -149,3 +149,22 @@ def test_legacy_one_document_per_file_layout(spark, tmp_path):
     assert set(rows) == {"A/B", "C"}
     assert rows["A/B"]["ingest_date"] == dt.date(2024, 9, 21)
     assert rows["C"]["passengers_count"] == 12
+
+
+def test_lake_status_counts_records(spark, tmp_path):
+    from triplake.plans.status import lake_status
+
+    paths = storage.LakePaths(str(tmp_path / "lake"))
+    empty = {r["layer"]: (r["records"], r["ready"]) for r in lake_status(spark, paths).collect()}
+    assert empty == {"bronze": (0, False), "schema_dlq": (0, False), "temporal_dlq": (0, False), "silver": (None, False)}
+    req = requests(spark, [[event(), event(trip_id="T2", actual_arrival="2024-09-21T07:00:00+02:00"), 5]])
+    gate.gate_batch(spark, req, paths)
+    store = storage.SilverStore(spark, paths.silver)
+    load.load(spark, storage.read_bronze(spark, paths.bronze), store, paths)
+    got = {r["layer"]: (r["records"], r["ready"], r["version"]) for r in lake_status(spark, paths).collect()}
+    assert got == {
+        "bronze": (2, True, None),
+        "schema_dlq": (1, True, None),
+        "temporal_dlq": (1, True, None),
+        "silver": (1, True, 1),
+    }
