@@ -232,6 +232,20 @@ def daily_punctuality(silver: DataFrame) -> DataFrame:
     )
 
 
+def operator_daily_punctuality(silver: DataFrame) -> DataFrame:
+    """Trips, delayed trips, average delay and on-time share per (trip date, operator).
+
+    The day-by-day trend of each operator's punctuality; null dates and
+    operators are their own groups.
+    """
+    return silver.groupBy("trip_date", "operator").agg(
+        F.count(F.lit(1)).alias("trips"),
+        _count_status(schema.DELAYED).alias("delayed"),
+        avg_round2(F.col("delay_minutes")).alias("avg_delay_minutes"),
+        pct_round2(_count_status(schema.ON_TIME), F.count(F.lit(1))).alias("on_time_pct"),
+    )
+
+
 def route_punctuality(silver: DataFrame) -> DataFrame:
     """Punctuality per directed route (origin, destination)."""
     return silver.groupBy("origin_station_id", "destination_station_id").agg(

@@ -130,6 +130,10 @@ def daily_punctuality(spark, data_dir):
     return metrics.daily_punctuality(_silver(spark, data_dir))
 
 
+def operator_daily_punctuality(spark, data_dir):
+    return metrics.operator_daily_punctuality(_silver(spark, data_dir))
+
+
 def route_punctuality(spark, data_dir):
     return metrics.route_punctuality(_silver(spark, data_dir))
 
