@@ -30,7 +30,8 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_norm(x) for x in v))
     if isinstance(v, dict):
-        return ("map", tuple(sorted((k, _norm(x)) for k, x in v.items())))
+        # DuckDB returns a struct as a dict in field order; Spark as a Row.
+        return ("list", tuple(_norm(x) for x in v.values()))
     if hasattr(v, "asDict"):
         return _norm(tuple(v))
     return ("v", v)
