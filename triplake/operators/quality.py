@@ -83,13 +83,15 @@ def heavy_hitter_stations(valid: DataFrame, share: float = 0.05) -> DataFrame:
     """Stations carrying at least ``share`` of all valid updates.
 
     The per-station count is map-side combined, so its exchange carries one
-    row per station per task however hot a station is; the grand total is a
-    window over that result (one row per station, bounded by the network).
+    row per station per task however hot a station is.  The grand total is
+    a one-row aggregate joined back by broadcast (its size is exactly one
+    row), so the station counts stay distributed.
     """
     counts = valid.groupBy("current_station_id").agg(_ones().alias("events_estimate"))
-    total = F.sum("events_estimate").over(Window.partitionBy())
+    total = counts.agg(F.sum("events_estimate").alias("_n")).withColumn("_k", F.lit(1))
     return (
-        counts.withColumn("_n", total)
+        counts.withColumn("_k", F.lit(1))
+        .join(F.broadcast(total), "_k")
         .filter(F.col("current_station_id").isNotNull())
         .filter(F.col("events_estimate") >= F.lit(float(share)) * F.col("_n"))
         .select("current_station_id", "events_estimate")
