@@ -200,7 +200,12 @@ def with_checks(df: DataFrame, element_col: str = "element") -> DataFrame:
     stage2[_col("passengers_count", "val")] = value
     df = df.withColumns(stage2)
 
-    return df.withColumns({_col(name, "code"): _field_code(name) for name in schema.EVENT_FIELDS})
+    codes = {_col(name, "code"): _field_code(name) for name in schema.EVENT_FIELDS}
+    # A non-deterministic column makes this projection a barrier for predicate
+    # pushdown: a later filter on the verdict then reads the computed codes,
+    # instead of being pushed below with every check inlined (and repeated).
+    codes["_checked_in_partition"] = F.spark_partition_id()
+    return df.withColumns(codes)
 
 
 def identifier_status(name: str) -> Column:
@@ -312,12 +317,21 @@ def normalised_event() -> list[Column]:
 
 
 def _with_verdict(checked: DataFrame) -> DataFrame:
-    return checked.withColumn("errors", F.when(F.col("is_object"), error_list())).withColumn(
-        "verdict",
+    passes = None
+    for name in schema.EVENT_FIELDS:
+        c = code(name).isNull()
+        passes = c if passes is None else passes & c
+    verdict = (
         F.when(F.col("element").isNull() & F.col("is_json"), F.lit(None).cast("string"))
         .when(~F.col("is_object"), F.lit(schema.REASON_MALFORMED))
-        .when(F.size("errors") == 0, F.lit("accepted"))
-        .otherwise(F.lit(schema.REASON_SCHEMA)),
+        .when(passes, F.lit("accepted"))
+        .otherwise(F.lit(schema.REASON_SCHEMA))
+    )
+    # Reading the barrier column keeps it (see with_checks), so filters on
+    # the verdict stop above the checks and test the computed codes.
+    barrier = F.col("_checked_in_partition") >= 0
+    return checked.withColumn("errors", F.when(F.col("is_object"), error_list())).withColumn(
+        "verdict", F.when(barrier, verdict)
     )
 
 
