@@ -47,11 +47,14 @@ def corrupt_bronze_quarantine(bronze: DataFrame) -> DataFrame:
 
 def usable_parsed(bronze: DataFrame) -> DataFrame:
     """Parsed Bronze rows that pass the quarantine."""
-    parsed = parse_timestamps(bronze)
+    # The partition-id column makes the parsing projection a barrier for
+    # predicate pushdown, so the quarantine and guard filters test the parsed
+    # times instead of re-parsing the text inside the filter.
+    parsed = parse_timestamps(bronze).withColumn("_parsed_in_partition", F.spark_partition_id())
     ok = quarantine_reason(
         F.col("trip_id"), F.col("current_station_id"), F.col("event_timestamp")
-    ).isNull()
-    return parsed.filter(ok)
+    ).isNull() & (F.col("_parsed_in_partition") >= 0)
+    return parsed.filter(ok).drop("_parsed_in_partition")
 
 
 def _actual_inverted(prefix: str = "") -> Column:
