@@ -227,7 +227,6 @@ def _merge_job(spark, data_dir, mode: str) -> DataFrame:
     source = quality.latest_from_bronze(bronze, schema.DEFAULT_THRESHOLD_MIN, load_time)
     merged = load.merge(silver, source, mode)
     store = storage.SilverStore(spark, _lake(spark, f"upsert-{mode}").silver)
-    store.create_if_missing()
     return store.read(store.commit(merged))
 
 

@@ -98,7 +98,8 @@ def load(
 ) -> LoadResult:
     """Run one load of ``bronze`` into ``store`` and return the new Silver.
 
-    ``initial`` seeds an empty store with the starting Silver table.
+    ``initial`` is the starting Silver table for an empty store: it is
+    merged from directly and the result becomes the store's first version.
     Temporal rejects go to ``<temporal_dlq>/load=<run_id>`` and quarantined
     rows to ``<quarantine>/load=<run_id>``; rerunning a ``run_id`` replaces
     them.  ``version`` pins the Silver version to write (a replayed
@@ -107,12 +108,13 @@ def load(
     """
     if load_time is None:
         load_time = dt.datetime.now(dt.timezone.utc)
-    if not store.exists():
-        if initial is not None:
-            store.write_version(initial, 0)
-        else:
-            store.create_if_missing()
-    base_version = store.current_version() if version is None else _base_before(store, version)
+    if not store.exists() and initial is None:
+        store.create_if_missing()
+    if store.exists():
+        base_version = store.current_version() if version is None else _base_before(store, version)
+        base = store.read(base_version)
+    else:
+        base_version, base = -1, initial.select(*schema.SILVER_COLUMNS)
 
     tagged = tag_bronze(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -128,6 +130,8 @@ def load(
         ).first().asDict()
         storage.write_rows_json(quarantined_rows(tagged), f"{paths.quarantine}/load={run_id}")
         if audit["events_read"] == 0:
+            if base_version < 0:
+                base_version = store.commit(base)
             silver = store.read(base_version)
             return LoadResult(silver, base_version, _finish_audit(audit, silver))
 
@@ -141,7 +145,7 @@ def load(
         # In newest mode the merge's own per-trip window picks the latest
         # update (all rows share the load stamp), so one shuffle suffices.
         source = rows if mode == "newest" else state.latest_per_trip(rows)
-        merged = merge(store.read(base_version), source, mode)
+        merged = merge(base, source, mode)
         new_version = base_version + 1 if version is None else version
         store.write_version(merged, new_version)
     finally:
