@@ -84,7 +84,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     found = decontamination.find_passages(_wrapped(docs), benchmark)
     edges = F.col("hit_spans")
     long = F.exists(
-        F.sequence(F.lit(0), F.size(edges) - 2, F.lit(2)),
+        F.sequence(F.lit(0), F.greatest(F.size(edges) - 2, F.lit(0)), F.lit(2)),
         lambda i: F.get(edges, i + 1) - F.get(edges, i) >= decontamination.WINDOW_WORDS,
     )
     return found.where((F.size(edges) == 0) | ~long).select("record.*")
