@@ -16,6 +16,7 @@ deletion neighbourhoods: the hashes of the line without each one of its words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,21 +45,26 @@ def _key(value: np.ndarray | np.uint64, *salt: np.ndarray | int) -> np.ndarray:
     return total.view(np.int64)
 
 
-def whole_key(hashes: np.ndarray) -> int:
-    return int(_key(_sums(hashes)[-1], len(hashes))[0])
+def line_keys(
+    hashes: np.ndarray, begin: np.ndarray, end: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each line, and four keys of its halves.
 
-
-def half_keys(hashes: np.ndarray) -> np.ndarray:
-    """Keys of which two lines that are one edit apart share at least one."""
-    n = len(hashes)
+    Two lines that are one edit apart share one of the four at least.
+    """
     sums = _sums(hashes)
-    _, down = words.powers(n + 1)
+    _, down = words.powers(len(sums))
+
+    def run(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return (sums[high] - sums[low]) * down[low]
+
+    n = end - begin
     keys = []
     for length in (n, n - 1):  # as the line of equal or less length, and as the longer one
-        head, tail = length // 2, length - length // 2
-        keys.append(_key(sums[head], length, 1))
-        keys.append(_key((sums[n:] - sums[n - tail]) * down[n - tail], length, 2))
-    return np.concatenate(keys)
+        head = length // 2
+        keys.append(_key(run(begin, begin + head), length, 1))
+        keys.append(_key(run(end - (length - head), end), length, 2))
+    return _key(run(begin, end), n), np.column_stack(keys)
 
 
 def neighbour_keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,34 +80,43 @@ def neighbour_keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([changed, shorter, _key(sums[n], n)]), kinds
 
 
-def _lines(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Row, line number and word hashes of every line of LEAST_WORDS words or more."""
+class _Lines(NamedTuple):
+    """The lines of LEAST_WORDS words or more in some texts."""
+
+    row: np.ndarray  # of the text
+    number: np.ndarray  # in the text
+    hashes: np.ndarray  # of all words
+    begin: np.ndarray
+    end: np.ndarray
+
+
+def _lines(texts: pa.Array) -> _Lines:
     data, starts = words.text_bytes(texts)
     breaks = np.flatnonzero(data == ord("\n")) + 1
     edges = np.sort(np.concatenate([breaks, starts[:-1]]))
     hashes, bounds = words.hash_words(data, np.append(edges, len(data)), words.SPACED)
-    row = np.searchsorted(starts, edges, side="right") - 1
-    # Empty texts begin where the next one does and have no line of their own here.
-    first = np.searchsorted(edges, starts[:-1], side="right") - 1
     long = np.flatnonzero(np.diff(bounds) >= LEAST_WORDS)
-    for i in long.tolist():
-        yield int(row[i]), int(i - first[row[i]]), hashes[bounds[i] : bounds[i + 1]]
+    row = np.searchsorted(starts, edges[long], side="right") - 1
+    first = np.searchsorted(edges, starts[row], side="right") - 1
+    return _Lines(row, long - first, hashes, bounds[long], bounds[long + 1])
 
 
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, texts in slices(batch["text"]):
-            found = [(row, n, whole_key(h), half_keys(h)) for row, n, h in _lines(texts)]
-            rows, numbers, wholes, halves = zip(*found, strict=True) if found else ((),) * 4
-            take = pa.array(rows, pa.int64())
+            lines = _lines(texts)
+            whole, halves = line_keys(lines.hashes, lines.begin, lines.end)
+            take = pa.array(lines.row)
             part = batch.slice(low, len(texts))
             yield pa.RecordBatch.from_arrays(
                 [
                     part["doc_id"].take(take),
                     part["content"].take(take),
-                    pa.array(numbers, pa.int32()),
-                    pa.array(wholes, pa.int64()),
-                    pa.array(halves, pa.list_(pa.int64())),
+                    pa.array(lines.number.astype(np.int32)),
+                    pa.array(whole),
+                    pa.ListArray.from_arrays(
+                        np.arange(0, halves.size + 1, 4, dtype=np.int32), halves.ravel()
+                    ),
                 ],
                 names=["doc_id", "content", "line", "whole", "halves"],
             )
@@ -112,10 +127,13 @@ def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for low, texts in slices(batch["text"]):
             part = batch.slice(low, len(texts))
             wanted = [set(x.as_py()) for x in part["lines"]]
+            lines = _lines(texts)
+            whole, _ = line_keys(lines.hashes, lines.begin, lines.end)
+            places = zip(lines.row, lines.number, whole, lines.begin, lines.end, strict=True)
             found = [
-                (row, n, whole_key(h), *neighbour_keys(h))
-                for row, n, h in _lines(texts)
-                if n in wanted[row]
+                (row, number, key, *neighbour_keys(lines.hashes[a:b]))
+                for row, number, key, a, b in places
+                if number in wanted[row]
             ]
             if not found:
                 continue
