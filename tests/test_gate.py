@@ -1,4 +1,4 @@
-"""The contract gate: the four classic cases and the edge cases of each rule."""
+"""The contract gate: whole updates and the edge cases of each rule."""
 
 import datetime as dt
 
@@ -32,31 +32,49 @@ def accepted_row(spark, obj):
     return rows[0]
 
 
-def test_valid_event_is_accepted_and_normalised(spark):
-    assert board(spark, [event()]) == (1, 1, 0)
+def test_complete_update_is_stored_in_utc_with_the_default_operator(spark):
     row = accepted_row(spark, event())
-    assert row["operator"] == "ÖBB"
-    assert row["event_timestamp"].astimezone(UTC) == dt.datetime(2024, 9, 21, 8, 41, 5, tzinfo=UTC) or row[
-        "event_timestamp"
-    ] == dt.datetime(2024, 9, 21, 8, 41, 5)
+    assert (row["trip_id"], row["operator"]) == ("RJ-5518-evening", "ÖBB")
+    stored = row["event_timestamp"]
+    assert stored.replace(tzinfo=None) == dt.datetime(2024, 9, 21, 17, 26, 12)
 
 
-def test_null_station_is_rejected(spark):
-    bodies = [event(current_station_id=None)]
-    assert board(spark, bodies) == (1, 0, 1)
-    env = C.contract_rejected(requests(spark, bodies)).first()
+def test_null_identifier_is_enveloped_with_its_error(spark):
+    env = C.contract_rejected(requests(spark, [event(trip_id=None)])).first()
     assert env["reason_code"] == "SCHEMA_VALIDATION_FAILED"
-    assert [(e["field"], e["code"]) for e in env["errors"]] == [("current_station_id", "wrong_type")]
+    assert [(e["field"], e["code"]) for e in env["errors"]] == [("trip_id", "wrong_type")]
     assert env["rejected_at_stage"] == "ingestion_schema_validation"
 
 
-def test_arrival_before_departure_passes_the_gate(spark):
-    assert board(spark, [event(actual_arrival="2024-09-21T07:00:00+02:00")]) == (1, 1, 0)
+def test_gate_leaves_the_order_of_times_to_the_load(spark):
+    early = event(actual_arrival="2024-09-21T16:05:00+02:00")
+    assert board(spark, [early]) == (1, 1, 0)
 
 
-def test_mixed_batch(spark):
-    body = [event(), event(trip_id="T-OK-2"), event(current_station_id="   "), event(current_station_id=...), "oops"]
-    assert board(spark, [body]) == (5, 2, 3)
+def test_each_element_of_a_list_is_judged_alone(spark):
+    good = [event(trip_id=f"night-{i}") for i in range(3)]
+    bad = [17, event(trip_id="\t"), event(event_timestamp=...), []]
+    assert board(spark, [good[:1] + bad + good[1:]]) == (7, 3, 4)
+
+
+def test_text_after_the_first_value_is_not_json(spark):
+    import json
+
+    lines = "\n".join(json.dumps(event(trip_id=f"line-{i}")) for i in range(2))
+    rows = C.malformed_elements(requests(spark, [lines, "1 2", "1, 2", "[] x", '{}, "w": {}'])).collect()
+    assert [r["original_payload"] for r in rows] == [lines, "1 2", "1, 2", "[] x", '{}, "w": {}']
+    assert board(spark, [lines]) == (1, 0, 1)
+    assert board(spark, ["null", " 5 ", '"a"']) == (3, 0, 3)
+
+
+@pytest.mark.parametrize("count", [1e20, 10**40, "9" * 41])
+def test_huge_counts_are_out_of_range(spark, count):
+    assert errors_of(spark, event(passengers_count=count)) == {("passengers_count", "out_of_range")}
+
+
+def test_a_trailing_newline_is_no_part_of_a_value(spark):
+    found = errors_of(spark, event(passengers_count="12\n", actual_arrival="2024-09-21T19:24:00Z\n"))
+    assert {f for f, _ in found} == {"passengers_count", "actual_arrival"}
 
 
 @pytest.mark.parametrize("raw", ["  T-1 ", "\tT-1\n", " T-1　", "\r\nT-1"])

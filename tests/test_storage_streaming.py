@@ -72,7 +72,7 @@ def test_gate_batch_stores_exactly_accepted_and_rejected(spark, tmp_path):
     boardrows = gate.gate_batch(spark, req, paths).orderBy("payload_id").collect()
     assert [(r["received"], r["accepted"], r["rejected"]) for r in boardrows] == [(3, 2, 1), (0, 0, 0), (1, 0, 1)]
     bronze = storage.read_bronze(spark, paths.bronze)
-    assert sorted(r["trip_id"] for r in bronze.collect()) == ["T-OK-1", "T2"]
+    assert sorted(r["trip_id"] for r in bronze.collect()) == ["RJ-5518-evening", "T2"]
     dlq = storage.read_dlq(spark, paths.schema_dlq)
     assert sorted(r["reason"] for r in dlq.collect()) == ["MALFORMED_PAYLOAD", "SCHEMA_VALIDATION_FAILED"]
     # Bronze text reads back to the same instants

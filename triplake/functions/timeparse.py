@@ -11,22 +11,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Bronze stores YYYY-MM-DDTHH:MM:SS[.fraction][Z|+HH:MM|-HH:MM].
-BRONZE_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+BRONZE_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 # The gate is more lenient: a bare date; or date, then T/t/space, then HH:MM,
 # optional :SS and fraction, then optional Z/z/+HH:MM/-HH:MM.
 GATE_ISO = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[Tt ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?([Zz]|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[Tt ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?([Zz]|[+-]\d{2}:\d{2})?)?\z"
 )
 # Unix epoch as a numeric string: optional sign, digits, optional fraction.
-EPOCH_TEXT = r"^[+-]?\d+(\.\d+)?$"
+EPOCH_TEXT = r"^[+-]?\d+(\.\d+)?\z"
 # Epoch values above this magnitude are milliseconds, below it seconds.
 EPOCH_MILLIS_ABOVE = 2e10
 
 
 def _has_offset(col: Column) -> Column:
-    return col.rlike(r"(Z|[+-]\d{2}:\d{2})$")
+    return col.rlike(r"(Z|[+-]\d{2}:\d{2})\z")
 
 
 def parse_iso_instant(col: Column) -> Column:

@@ -10,7 +10,8 @@ Each valid Bronze update is scored against robust statistics of its peers:
   from its scheduled departure-to-arrival window (a clock or feed fault).
 
 A value is an outlier when it lies more than ``k`` interquartile ranges
-outside its group's quartiles, for groups with at least ``min_group`` rows.
+outside its group's quartiles, where the quartiles of a group are
+blended with those of all rows: a group of ``prior`` rows counts half.
 Quartiles come from ``percentile_approx`` (fixed-size sketches merged across
 tasks), so a hub station or busy route costs no more memory than any other;
 the per-group tables are joined back on the group keys.
@@ -24,14 +25,17 @@ from pyspark.sql import functions as F
 from triplake.functions.timeparse import seconds_between
 
 
-def _bounds(df: DataFrame, keys: list[str], value: str, k: float, min_group: int, tag: str) -> DataFrame:
+def _bounds(df: DataFrame, keys: list[str], value: str, k: float, prior: int, tag: str) -> DataFrame:
     q = F.percentile_approx(F.col(value), [0.25, 0.75], 10000)
     stats = (
         df.filter(F.col(value).isNotNull())
         .groupBy(*keys)
-        .agg(q.alias("q"), F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") >= min_group)
+        .agg(q.alias("own"), F.count(F.lit(1)).alias("n"))
     )
+    # One row, so its broadcast is bounded.
+    stats = stats.join(F.broadcast(df.agg(q.alias("all"))))
+    blended = F.zip_with("own", "all", lambda x, y: (x * F.col("n") + y * prior) / (F.col("n") + prior))
+    stats = stats.withColumn("q", blended)
     iqr = F.col("q")[1] - F.col("q")[0]
     return stats.select(
         *[F.col(c).alias(f"{c}_{tag}") for c in keys],
@@ -56,7 +60,7 @@ def _outside(value: str, tag: str) -> Column:
 def anomalous_events(
     rows: DataFrame,
     k: float = 3.0,
-    min_group: int = 20,
+    prior: int = 20,
     max_report_gap_h: float = 24.0,
 ) -> DataFrame:
     """Valid, delay-annotated updates (Silver columns) flagged with reasons."""
@@ -68,9 +72,9 @@ def anomalous_events(
     )
     route = ["origin_station_id", "destination_station_id"]
     station = ["current_station_id"]
-    b_delay = _bounds(feats, route, "delay_minutes", k, min_group, "d")
-    b_dur = _bounds(feats, route, "_duration_min", k, min_group, "r")
-    b_pax = _bounds(feats, station, "_passengers", k, min_group, "p")
+    b_delay = _bounds(feats, route, "delay_minutes", k, prior, "d")
+    b_dur = _bounds(feats, route, "_duration_min", k, prior, "r")
+    b_pax = _bounds(feats, station, "_passengers", k, prior, "p")
     scored = _join_bounds(feats, b_delay, route, "d")
     scored = _join_bounds(scored, b_dur, route, "r")
     scored = _join_bounds(scored, b_pax, station, "p")

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake import schema
-from triplake.session import spread
 from triplake.functions.keys import dlq_key
 from triplake.functions.text import unicode_trim
 from triplake.functions.timeparse import (
@@ -41,21 +40,18 @@ _TWO_POW_63 = "9223372036854775808"
 # --------------------------------------------------------------------------
 
 
-def body_elements(body: Column, parsed: bool = False) -> tuple[Column, Column]:
-    """(elements, is_json) of a raw body (or of its parsed variant).
+def parse_json(text: Column) -> Column:
+    """The one JSON value that ``text`` holds, or null if it isn't exactly one.
 
-    A JSON list gives its elements (one level); any other JSON value gives a
-    one-element list; text that is not JSON gives ``[NULL]`` with is_json false.
+    The parser stops after the first value.  Text behind it, such as a second
+    event on the next line, breaks the list or the object put around it here.
     """
-    v = body if parsed else F.try_parse_json(body)
-    arr = F.try_variant_get(v, "$", "array<variant>")
-    elements = F.when(arr.isNotNull(), arr).otherwise(F.array(v))
-    return elements, v.isNotNull()
-
-
-def element_json(element: Column, is_json: Column, body: Column) -> Column:
-    """The element as compact JSON text, or the raw body when it is not JSON."""
-    return F.when(is_json, F.coalesce(F.to_json(element), F.lit("null"))).otherwise(body)
+    listed = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>"
+    )
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    value = F.coalesce(F.get(listed, F.lit(0)), F.parse_json(F.lit("null")))
+    return F.when((F.size(listed) == 1) & keyed.isNotNull(), value)
 
 
 def is_object(element: Column) -> Column:
@@ -76,29 +72,35 @@ def unnest_payloads(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
     ``body_bytes``.  ``[]`` gives no row, or with ``keep_empty`` one row
     whose ``pos`` is null, so per-request counts need no second input.
     """
-    parsed = spread(requests).select(
-        "payload_id", "received_at", "source", "body", F.try_parse_json("body").alias("_v")
+    parsed = requests.select(
+        "payload_id", "received_at", "source", "body", parse_json(F.col("body")).alias("_v")
     )
-    elements, is_json = body_elements(F.col("_v"), parsed=True)
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    exploded = parsed.select(
+    # Bodies and parsed values end here: behind the explode they would be
+    # repeated for every element.
+    listed = F.try_variant_get("_v", "$", "array<variant>")
+    split = parsed.select(
         "payload_id",
         "received_at",
         "source",
-        "body",
-        is_json.alias("is_json"),
-        explode(elements).alias("pos", "element"),
+        F.coalesce(listed, F.array("_v")).alias("_elements"),
+        F.col("_v").isNotNull().alias("is_json"),
+        F.when(F.col("_v").isNull(), F.col("body")).alias("_raw"),
+        F.octet_length("body").alias("body_bytes"),
     )
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    kept = ["payload_id", "received_at", "source", "is_json", "_raw", "body_bytes"]
+    exploded = split.select(*kept, explode("_elements").alias("pos", "element"))
+    text = F.coalesce(F.to_json("element"), F.lit("null"))
     return exploded.select(
         "payload_id",
         "received_at",
         "source",
         F.col("pos").cast("int").alias("pos"),
         "element",
-        element_json(F.col("element"), F.col("is_json"), F.col("body")).alias("element_json"),
+        F.when(F.col("is_json"), text).otherwise(F.col("_raw")).alias("element_json"),
         "is_json",
         is_object(F.col("element")).alias("is_object"),
-        F.octet_length("body").alias("body_bytes"),
+        "body_bytes",
     )
 
 
@@ -159,9 +161,9 @@ def _count_integral_value(f: Fact) -> tuple[Column, Column]:
     dbl = s.try_cast("double")
     integral = (
         F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "BOOLEAN"), F.lit(True))
-        .when(is_dec, s.rlike(r"^-?\d+(\.0+)?$"))
-        .when(t.isin("DOUBLE", "FLOAT"), (dbl == F.floor(dbl)) & ~F.isnan(dbl))
-        .when(t == "STRING", s.rlike(r"^[+-]?\d+$"))
+        .when(is_dec, s.rlike(r"^-?\d+(\.0+)?\z"))
+        .when(t.isin("DOUBLE", "FLOAT"), (dbl == F.rint(dbl)) & ~F.isnan(dbl))
+        .when(t == "STRING", s.rlike(r"^[+-]?\d+\z"))
         .otherwise(F.lit(False))
     )
     value = (
@@ -356,7 +358,7 @@ def judged_elements(requests: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 def judge_texts(df: DataFrame, text_col: str) -> DataFrame:
     """Judge each text of ``text_col`` as one element (no list unnesting)."""
-    e = df.withColumn("element", F.try_parse_json(F.col(text_col)))
+    e = df.withColumn("element", parse_json(F.col(text_col)))
     e = e.withColumn("is_json", F.col("element").isNotNull())
     e = with_checks(e.withColumn("is_object", is_object(F.col("element"))))
     return _with_verdict(e).withColumn(

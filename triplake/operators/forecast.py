@@ -2,8 +2,8 @@
 
 The model is a robust per-group shift: a trip's arrival delay is predicted as
 its departure delay plus the median "time lost en route" (arrival delay minus
-departure delay) of completed trips in the most specific group with enough
-support -- (operator, origin, destination), then operator, then all trips.
+departure delay) of completed trips.  The median of a route is blended with that of
+its operator, and this one with that of all trips, by numbers of trips.
 Only values known at departure are used.  Group medians come from
 ``percentile_approx`` (fixed-size sketches, partial aggregation), and the
 group tables are small (one row per route), so the model is one pass over
@@ -19,7 +19,8 @@ from triplake.functions.numeric import round_ratio2
 from triplake.functions.timeparse import seconds_between
 
 ROUTE_KEYS = ["operator", "origin_station_id", "destination_station_id"]
-MIN_SUPPORT = 20
+# The wider group weighs as much as this many trips of the narrower one.
+PRIOR_TRIPS = 20
 
 
 def _dep_s() -> Column:
@@ -53,7 +54,7 @@ def departed_trips(silver: DataFrame) -> DataFrame:
     return open_.select("trip_id", *ROUTE_KEYS, _dep_s().alias("dep_s"))
 
 
-def fit(labelled: DataFrame, min_support: int = MIN_SUPPORT) -> dict[str, DataFrame]:
+def fit(labelled: DataFrame) -> dict[str, DataFrame]:
     """Median en-route loss (seconds) per route, per operator and overall."""
     loss = F.col("arr_s") - F.col("dep_s")
 
@@ -61,13 +62,13 @@ def fit(labelled: DataFrame, min_support: int = MIN_SUPPORT) -> dict[str, DataFr
         g = labelled.groupBy(*keys) if keys else labelled.groupBy()
         return g.agg(
             F.percentile_approx(loss, 0.5, 10000).alias("loss"), F.count(F.lit(1)).alias("n")
-        ).filter(F.col("n") >= (min_support if keys else 1))
+        )
 
     return {"route": stats(ROUTE_KEYS), "operator": stats(["operator"]), "all": stats([])}
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], suffix: str) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"{k}{suffix}") for k in keys], F.col("loss").alias(f"loss{suffix}"))
+    r = right.select(*[F.col(k).alias(f"{k}{suffix}") for k in keys], F.col("loss").alias(f"loss{suffix}"), F.col("n").alias(f"n{suffix}"))
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"{k}{suffix}"))
@@ -82,7 +83,12 @@ def predict(targets: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
     # The overall model is exactly one row, so broadcasting it is size-safe.
     overall = model["all"].select(F.col("loss").alias("loss_a"), F.lit(1).alias("_one"))
     t = t.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one", "left").drop("_one")
-    loss = F.coalesce(F.col("loss_r"), F.col("loss_o"), F.col("loss_a"), F.lit(0))
+    loss = F.coalesce(F.col("loss_a"), F.lit(0))
+    for level in ("o", "r"):
+        n = F.coalesce(f"n_{level}", F.lit(0))
+        own = F.coalesce(f"loss_{level}", F.lit(0))
+        loss = (own * n + loss * PRIOR_TRIPS) / (n + PRIOR_TRIPS)
+    loss = F.round(loss).cast("bigint")
     pred_s = F.col("dep_s") + loss
     return t.select(
         "trip_id",
@@ -91,9 +97,9 @@ def predict(targets: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def arrival_delay_forecast(silver: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
+def arrival_delay_forecast(silver: DataFrame) -> DataFrame:
     """Forecast arrival delays of departed, not-yet-arrived trips."""
-    return predict(departed_trips(silver), fit(labelled_trips(silver), min_support))
+    return predict(departed_trips(silver), fit(labelled_trips(silver)))
 
 
 def holdout_evaluation(silver: DataFrame, fold: int = 0, folds: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Settings whose values change results, not just speed.
 REQUIRED_CONF = {
@@ -40,6 +40,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_triplake_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
@@ -49,20 +51,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the shared root for one job run."""
     return f"{shared_root(spark)}/triplake/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin an under-partitioned batch input across the cluster's cores.
-
-    CPU-heavy per-row work (the contract gate) on a small input that arrives
-    as one file split would otherwise run in one task.  Inputs that already
-    have at least one partition per core -- any large input -- are returned
-    unchanged, so this never adds a shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -158,13 +158,15 @@ class SilverNotReady(RuntimeError):
     """The Silver table does not exist (yet)."""
 
 
+MAX_FILE_ROWS = 5_000_000
+
+
 class SilverStore:
     """A versioned current-state table under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, files_per_date: int = 1):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.files_per_date = max(1, int(files_per_date))
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
@@ -197,14 +199,13 @@ class SilverStore:
     def write_version(self, df: DataFrame, version: int) -> str:
         """Write ``df`` as version ``version`` (replacing a failed attempt)."""
         path = self._version_path(version)
-        # Cluster rows by date (salted by trip id) so each date partition gets
-        # ``files_per_date`` files instead of one file per writing task.
-        salt = F.pmod(F.xxhash64("trip_id"), F.lit(self.files_per_date))
+        # Rows of a date go to few tasks; adaptive execution splits a large date.
         (
             df.select(*schema.SILVER_COLUMNS)
-            .repartition(F.col("trip_date"), salt)
+            .hint("rebalance", "trip_date")
             .sortWithinPartitions("trip_date", "trip_id")
             .write.mode("overwrite")
+            .option("maxRecordsPerFile", MAX_FILE_ROWS)
             .partitionBy("trip_date")
             .parquet(path)
         )

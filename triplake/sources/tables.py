@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake import schema
-from triplake.session import spread
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,13 +18,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_bronze_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze events with the declared schema (never inferred).
-
-    Every Bronze job parses five timestamps per row, so a small table that
-    arrives as one file split is spread over the cores first.
-    """
-    df = read_table(spark, data_dir, "bronze_events")
-    return spread(df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.BRONZE_SCHEMA]))
+    """Bronze events with the declared schema; a missing table is an empty one."""
+    try:
+        df = read_table(spark, data_dir, "bronze_events")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema.BRONZE_SCHEMA)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.BRONZE_SCHEMA])
 
 
 def read_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from triplake.streaming import gate as sgate
 from triplake.streaming import silver as ssilver
 from triplake.streaming.sources import read_stream, received_schema, stage_as_files
 
-FILES_PER_PHASE = 3
+# A staged file, and so a micro-batch, has about this many rows at any table size.
+FILE_ROWS = 50_000
 
 
 def _two_phase(spark: SparkSession, table: DataFrame, order_by: str, start, purpose: str, schema_):
@@ -27,7 +28,7 @@ def _two_phase(spark: SparkSession, table: DataFrame, order_by: str, start, purp
     checkpoint = f"{paths.root}/checkpoint"
     first, second = table.randomSplit([0.5, 0.5], seed=7)
     for part in (first, second):
-        stage_as_files(part, src, FILES_PER_PHASE, order_by)
+        stage_as_files(part, src, part.count() // FILE_ROWS + 1, order_by)
         query = start(read_stream(spark, src, schema_), paths, checkpoint)
         query.awaitTermination()
     return paths
