@@ -210,7 +210,14 @@ def test_fold_equals_sequential_replay(spark, tmp_path):
     bronze = spark.createDataFrame(
         [tuple(r.get(f) for f in schema.EVENT_FIELDS) + (r["ingest_date"],) for r in rows], schema.BRONZE_SCHEMA
     )
-    initial = silver_rows(spark, [_s("C", "2024-09-20T10:00:00", "2024-09-21T00:00:00")])
+    # B ties with both of its updates; an update wins although this row was processed later.
+    initial = silver_rows(
+        spark,
+        [
+            _s("C", "2024-09-20T10:00:00", "2024-09-21T00:00:00"),
+            _s("B", "2024-09-22T10:00:00", "2024-12-01T00:00:00", eid="9"),
+        ],
+    )
     paths = storage.LakePaths(str(tmp_path))
     store = storage.SilverStore(spark, paths.silver)
     replay = load.replay_by_ingest_day(spark, bronze, initial, store, paths)
@@ -219,5 +226,32 @@ def test_fold_equals_sequential_replay(spark, tmp_path):
     assert load.silver_differences(replay.silver, fold).count() == 0
     got = {r["trip_id"]: r for r in replay.silver.collect()}
     assert got["A"]["event_id"] == "1"
-    # a later day's row with an equal timestamp wins (later load stamp)
-    assert got["B"]["platform"] == "2"
+    # of tied updates the greater event_id wins, whichever day brought it
+    assert (got["B"]["event_id"], got["B"]["platform"]) == ("3", None)
+
+
+def test_merges_end_alike_however_updates_are_split(spark):
+    start = silver_rows(spark, [_s("A", "2024-09-21T12:00:00", "2024-12-01T00:00:00", eid="z")])
+    one, two, three = (
+        silver_rows(spark, [_s("A", "2024-09-21T12:00:00", day, eid=eid)])
+        for eid, day in [("2", "2024-09-22"), ("3", "2024-09-23"), ("1", "2024-09-24")]
+    )
+    for parts in ([one, two, three], [three, two, one], [one.union(two).union(three)], [two, one.union(three)]):
+        silver = start
+        for part in parts:
+            silver = state.upsert_newest(silver, part)
+        assert [r["event_id"] for r in silver.collect()] == ["3"]
+
+
+def test_a_range_of_ingest_days_reaches_the_scan(spark, tmp_path):
+    from triplake.sources import storage
+
+    days = [dt.date(2024, 9, d) for d in (20, 21, 22)]
+    bronze = bronze_rows(spark, [row(trip=str(d), ingest_date=d) for d in days])
+    storage.append_bronze(bronze, str(tmp_path / "bronze"))
+    stored = storage.read_bronze(spark, str(tmp_path / "bronze"))
+    one = rules.usable_parsed(stored, days[1], days[1])
+    assert [r["trip_id"] for r in one.collect()] == ["2024-09-21"]
+    assert len(one.inputFiles()) == 3
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingest_date" in plan

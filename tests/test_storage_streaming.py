@@ -13,7 +13,7 @@ from triplake.plans.view import SilverView
 from triplake.sources import storage
 from triplake.streaming import gate as sgate
 from triplake.streaming import silver as ssilver
-from triplake.streaming.sources import read_stream, received_schema, stage_as_files
+from triplake.streaming.sources import latest_batch, read_stream, received_schema, stage_as_files
 
 UTC = dt.timezone.utc
 
@@ -44,6 +44,10 @@ def test_dlq_round_trip_keeps_null_lists(spark, tmp_path):
     back = {r["reason_code"]: r for r in storage.read_dlq(spark, path).collect()}
     assert back["MALFORMED_PAYLOAD"]["errors"] is None
     assert back["SCHEMA_VALIDATION_FAILED"]["errors"][0]["field"] == "platform"
+    odd = env.limit(1).crossJoin(spark.createDataFrame([("",), (None,), ("a/b=c",)], "r string"))
+    storage.append_dlq(odd.withColumn("reason", F.col("r")), str(tmp_path / "odd"))
+    reasons = [r["reason"] for r in storage.read_dlq(spark, str(tmp_path / "odd")).collect()]
+    assert sorted(reasons, key=repr) == ["", "a/b=c", None]
 
 
 def test_silver_store_versions_and_view(spark, tmp_path):
@@ -97,6 +101,69 @@ def test_gate_stream_survives_restart_and_equals_batch(spark, tmp_path):
     assert storage.read_bronze(spark, paths.bronze).count() == 12
 
 
+def test_batch_and_stream_share_a_lake_and_a_rerun_replaces_its_own(spark, tmp_path):
+    paths = storage.LakePaths(str(tmp_path / "lake"))
+    batch, rest = (requests(spark, [[event(trip_id=t), 5]]) for t in ("batch", "stream"))
+    gate.gate_batch(spark, batch, paths, "monday")
+    src, ckpt = str(tmp_path / "src"), str(tmp_path / "ckpt")
+    stage_as_files(rest, src, 1)
+    sgate.start_gate_stream(read_stream(spark, src, received_schema()), paths, ckpt).awaitTermination()
+    gate.gate_batch(spark, batch, paths, "monday")
+    trips = [r["trip_id"] for r in storage.read_bronze(spark, paths.bronze).collect()]
+    assert sorted(trips) == ["batch", "stream"]
+    assert storage.read_dlq(spark, paths.schema_dlq).count() == 2
+
+
+def test_running_totals_survive_a_restart(spark, tmp_path):
+    late = requests(spark, [[event(), 1], "[]"], source="late")
+    parts = [
+        requests(spark, [[event(), event(trip_id=" ")], "nope"], source="early"),
+        late.withColumn("payload_id", F.col("payload_id") + 100),
+    ]
+    totals, hours = (storage.LakePaths(str(tmp_path / name)) for name in ("totals", "hours"))
+    src = str(tmp_path / "src")
+    for part in parts:
+        stage_as_files(part, src, 2, "payload_id")
+        for start, paths in (
+            (sgate.start_scoreboard_stream, totals),
+            (sgate.start_dlq_monitor_stream, hours),
+        ):
+            stream = read_stream(spark, src, received_schema())
+            start(stream, paths, f"{paths.root}/checkpoint").awaitTermination()
+    board = latest_batch(spark.read.parquet(f"{totals.state}/{sgate.SCOREBOARD}")).collect()
+    assert sorted(map(tuple, board)) == [("early", 2, 3, 1, 2, 1), ("late", 2, 2, 1, 1, 1)]
+    rejected = latest_batch(spark.read.parquet(f"{hours.state}/{sgate.DLQ_MONITOR}")).collect()
+    assert {r["window_start"].minute for r in rejected} == {0}
+    assert sorted((r["reason_code"], r["rejected"], r["requests"]) for r in rejected) == [
+        ("MALFORMED_PAYLOAD", 2, 2),
+        ("SCHEMA_VALIDATION_FAILED", 1, 1),
+    ]
+
+
+def test_a_trip_that_flips_gives_one_alert(spark, tmp_path):
+    def update(trip, hour, minutes_late):
+        return dict(
+            trip_id=trip, current_station_id="S", event_timestamp=f"2024-09-21T{hour}:00:00Z",
+            scheduled_arrival="2024-09-21T09:00:00Z", actual_arrival=f"2024-09-21T09:{minutes_late}:00Z",
+        )
+
+    begun = dict(event_timestamp=dt.datetime(2024, 9, 21, 8, tzinfo=UTC), delay_status="DELAYED")
+    paths = storage.LakePaths(str(tmp_path / "lake"))
+    store = storage.SilverStore(spark, paths.silver)
+    store.write_version(silver_rows(spark, [dict(begun, trip_id="known")]), 0)
+    src, ckpt = str(tmp_path / "src"), str(tmp_path / "ckpt")
+    for hour, late in (("10", 20), ("11", "01"), ("12", 30)):
+        rows = [update("flips", hour, late), update("known", hour, late)]
+        rows += [update("recovers", hour, 20 if hour == "10" else "01")]
+        stage_as_files(bronze_rows(spark, rows), src, 1)
+        stream = read_stream(spark, src, schema.BRONZE_SCHEMA)
+        ssilver.start_silver_stream(stream, store, paths, ckpt).awaitTermination()
+    alerts = ssilver.emitted_alerts(spark, paths).collect()
+    assert sorted((r["trip_id"], r["batch_id"]) for r in alerts) == [("flips", 0), ("recovers", 0)]
+    standing = ssilver.standing_alerts(spark, paths, store.read()).collect()
+    assert [(r["trip_id"], r["delay_minutes"]) for r in standing] == [("flips", 30.0)]
+
+
 def test_silver_stream_equals_batch_newest_fold(spark, tmp_path):
     def mk(t, ts, day, eid, **kw):
         return dict(
@@ -127,7 +194,7 @@ def test_silver_stream_equals_batch_newest_fold(spark, tmp_path):
     final = store.read()
     expected = load.fold_newest(start, bronze)
     assert load.silver_differences(final, expected).count() == 0
-    alerts = ssilver.final_alerts(start, final).collect()
+    alerts = ssilver.standing_alerts(spark, paths, final).collect()
     assert [r["trip_id"] for r in alerts] == ["A"]
     assert ssilver.latest_punctuality(spark, paths).first()["total_trips"] == 2
 

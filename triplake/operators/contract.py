@@ -438,13 +438,19 @@ def rejected_from_judged(judged: DataFrame, with_key: bool = False) -> DataFrame
 
     With ``with_key`` the storage key (``dlq_key``) is added.
     """
-    malformed = F.col("verdict") == schema.REASON_MALFORMED
     extra = [dlq_key(F.col("received_at"), F.col("verdict")).alias("dlq_key")] if with_key else []
     return judged.filter(F.col("verdict") != "accepted").select(
         *extra,
         "payload_id",
         "pos",
         utc_date(F.col("received_at")).alias("ingest_date"),
+        *_envelope(),
+    )
+
+
+def _envelope() -> list[Column]:
+    malformed = F.col("verdict") == schema.REASON_MALFORMED
+    return [
         F.lit(schema.REJECTED_AT_STAGE).alias("rejected_at_stage"),
         F.col("verdict").alias("reason_code"),
         F.when(~malformed, F.col("errors")).alias("errors"),
@@ -452,6 +458,27 @@ def rejected_from_judged(judged: DataFrame, with_key: bool = False) -> DataFrame
         .otherwise(F.transform("errors", lambda x: x["message"]))
         .alias("reasons_human"),
         F.col("element_json").alias("original_payload"),
+    ]
+
+
+def stored_elements(requests: DataFrame) -> DataFrame:
+    """What the gate stores of each element, without the columns of the checks.
+
+    ``event`` is the normalised event of an accepted element and ``envelope``
+    that of a rejected one; the other of the two is null.  A body ``[]`` keeps
+    one row with neither.
+    """
+    judged = judged_elements(requests, keep_empty=True)
+    accepted = F.col("verdict") == "accepted"
+    key = dlq_key(F.col("received_at"), F.col("verdict")).alias("dlq_key")
+    reason = F.col("verdict").alias("reason")
+    return judged.select(
+        "payload_id",
+        "pos",
+        "verdict",
+        utc_date(F.col("received_at")).alias("ingest_date"),
+        F.when(accepted, F.struct(*normalised_event())).alias("event"),
+        F.when(~accepted, F.struct(key, reason, *_envelope())).alias("envelope"),
     )
 
 

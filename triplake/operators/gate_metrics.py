@@ -108,18 +108,22 @@ def operator_default_share(requests: DataFrame) -> DataFrame:
 def telemetry_latency(accepted: DataFrame) -> DataFrame:
     """Receipt minus emission time (whole seconds) of accepted events per source.
 
-    ``accepted`` holds source, received_at and event_timestamp.  The lower
-    median is ``percentile_disc(0.5)``, whose buffer is a value -> count map
-    merged across tasks, so a hot source needs no sort of its rows.
+    ``accepted`` holds source, received_at and event_timestamp.  Events are
+    counted per latency first; the lower median is the first latency at which
+    half of them are reached, so no task holds or sorts a source's events.
     """
     lat = int_div(
         F.unix_micros("received_at") - F.unix_micros("event_timestamp"), F.lit(1000000)
     )
-    rows = accepted.select("source", lat.alias("latency"))
-    return rows.groupBy("source").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("latency") < 0, 1)).alias("negative"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency)").cast("bigint").alias("median_latency_s"),
+    counts = accepted.groupBy("source", lat.alias("latency")).agg(F.count("*").alias("n"))
+    each = Window.partitionBy("source")
+    reached = F.sum("n").over(each.orderBy(F.col("latency").asc_nulls_last()))
+    known = F.sum(F.when(F.col("latency").isNotNull(), F.col("n"))).over(each)
+    counts = counts.withColumn("in_upper_half", 2 * reached >= known)
+    return counts.groupBy("source").agg(
+        F.sum("n").alias("events"),
+        F.coalesce(F.sum(F.when(F.col("latency") < 0, F.col("n"))), F.lit(0)).alias("negative"),
+        F.min(F.when(F.col("in_upper_half"), F.col("latency"))).alias("median_latency_s"),
         F.max("latency").alias("max_latency_s"),
     )
 

@@ -45,8 +45,18 @@ def corrupt_bronze_quarantine(bronze: DataFrame) -> DataFrame:
     return tag_quarantine(bronze).filter(F.col("quarantine_reason").isNotNull())
 
 
-def usable_parsed(bronze: DataFrame) -> DataFrame:
-    """Parsed Bronze rows that pass the quarantine."""
+def usable_parsed(
+    bronze: DataFrame, first_day: dt.date | None = None, last_day: dt.date | None = None
+) -> DataFrame:
+    """Parsed Bronze rows that pass the quarantine.
+
+    Only those of the ingest days from ``first_day`` to ``last_day`` are read.
+    A filter on the result can't do this: it doesn't reach the scan.
+    """
+    if first_day is not None:
+        bronze = bronze.where(F.col("ingest_date") >= F.lit(first_day))
+    if last_day is not None:
+        bronze = bronze.where(F.col("ingest_date") <= F.lit(last_day))
     # The partition-id column makes the parsing projection a barrier for
     # predicate pushdown, so the quarantine and guard filters test the parsed
     # times instead of re-parsing the text inside the filter.

@@ -6,7 +6,10 @@ map task keeps only its best row per trip, so even a trip holding a third of
 all updates ships one row per map task through the shuffle.
 
 The upserts are DataFrame functions (no MERGE support is needed from the
-storage layer); the caller writes the result as a new table version.
+storage layer); the caller writes the result as a new table version.  Their
+rows carry ``from_update``, which says whether an update brought the row or it
+was in Silver from the start.  Stored with each version, it keeps the result of
+many small merges equal to that of one large merge.
 """
 
 from __future__ import annotations
@@ -25,6 +28,17 @@ _TIE_COLUMNS = [
 ]
 
 
+FROM_UPDATE = "from_update"
+
+
+def _with_origin(silver: DataFrame) -> DataFrame:
+    """Silver columns and ``from_update``, false where it isn't known."""
+    known = F.col(FROM_UPDATE) if FROM_UPDATE in silver.columns else F.lit(None).cast("boolean")
+    return silver.select(
+        *schema.SILVER_COLUMNS, F.coalesce(known, F.lit(False)).alias(FROM_UPDATE)
+    )
+
+
 def _tie_break() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in _TIE_COLUMNS]
 
@@ -57,9 +71,9 @@ def upsert_replace(target: DataFrame, source: DataFrame) -> DataFrame:
     rows without a match are inserted.  ``source`` must hold one row per trip.
     Null-key target rows bypass the join so they cannot pile up in one task.
     """
-    cols = schema.SILVER_COLUMNS
-    t = target.select(*cols)
-    s = source.select(*cols)
+    cols = [*schema.SILVER_COLUMNS, FROM_UPDATE]
+    t = _with_origin(target)
+    s = source.select(*schema.SILVER_COLUMNS).withColumn(FROM_UPDATE, F.lit(True))
     null_keys = t.filter(F.col("trip_id").isNull())
     keyed = t.filter(F.col("trip_id").isNotNull()).alias("t")
     src = s.withColumn("_src", F.lit(True)).alias("s")
@@ -74,21 +88,23 @@ def upsert_replace(target: DataFrame, source: DataFrame) -> DataFrame:
 def upsert_newest(target: DataFrame, source: DataFrame) -> DataFrame:
     """Merge by trip_id keeping, per trip, the newest of its target and source rows.
 
-    Order: event_timestamp, then processed_at, then event_id, nulls lowest.
+    Order: event_timestamp; on a tie an update before a row that was in Silver
+    from the start; among the latter processed_at; then event_id; nulls lowest.
+    When an update was loaded never decides, so the result of several merges
+    doesn't depend on how the updates were split among them.
     Repeated target trip ids collapse to one row; null-key target rows are
     kept unchanged.  ``source`` may hold several rows per trip (e.g. every
     valid update of a load, all stamped with one load time): the same window
     then also picks the latest update, as ``latest_per_trip`` would.
     """
-    cols = schema.SILVER_COLUMNS
-    t = target.select(*cols)
+    t = _with_origin(target)
     null_keys = t.filter(F.col("trip_id").isNull())
-    both = t.filter(F.col("trip_id").isNotNull()).unionByName(
-        source.select(*cols).filter(F.col("trip_id").isNotNull())
-    )
+    updates = source.select(*schema.SILVER_COLUMNS).withColumn(FROM_UPDATE, F.lit(True))
+    both = t.unionByName(updates).filter(F.col("trip_id").isNotNull())
     w = Window.partitionBy("trip_id").orderBy(
         F.col("event_timestamp").desc_nulls_last(),
-        F.col("processed_at").desc_nulls_last(),
+        F.col(FROM_UPDATE).desc(),
+        F.when(~F.col(FROM_UPDATE), F.col("processed_at")).desc_nulls_last(),
         F.col("event_id").desc_nulls_last(),
         *_tie_break(),
     )

@@ -1,41 +1,52 @@
-"""The contract gate as a batch job: split, judge, store, report.
+"""The contract gate as a job: split, judge, store, report.
 
-Bodies are judged once (the judged frame is persisted) and feed every sink:
-accepted events are appended to Bronze by ingest day, rejects to the
-dead-letter store by day and reason, and the per-request scoreboard is
-written next to them and read back.  A bad element never fails its request
-or batch: verdicts are column values, not exceptions.
+Bodies are judged once and feed every sink: accepted events go to Bronze by
+ingest day, rejects to the dead-letter store by day and reason, and the
+per-request scoreboard is written next to them.  A bad element never fails its
+request or batch: verdicts are column values, not exceptions.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from triplake.operators import contract as C
 from triplake.sources import storage
 
 
+def store_requests(
+    requests: DataFrame, paths: storage.LakePaths, load_id: str, board_path: str
+) -> None:
+    """Judge ``requests`` and store every element and the per-request scoreboard.
+
+    Whatever an earlier run with the same ``load_id`` stored is replaced.
+    """
+    elements = C.stored_elements(requests).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = elements.where("event is not null").select("ingest_date", "event.*")
+        storage.append_bronze(accepted, paths.bronze, load_id=load_id)
+        rejected = elements.where("envelope is not null").select("ingest_date", "envelope.*")
+        storage.append_dlq(rejected, paths.schema_dlq, load_id)
+        board = C.verdict_counts(elements, "payload_id")
+        board.select("payload_id", "received", "accepted", "rejected").write.mode(
+            "overwrite"
+        ).parquet(board_path)
+    finally:
+        elements.unpersist()
+
+
 def gate_batch(
-    spark: SparkSession, requests: DataFrame, paths: storage.LakePaths, run_id: str = "batch"
+    spark: SparkSession, requests: DataFrame, paths: storage.LakePaths, run_id: str | None = None
 ) -> DataFrame:
-    """Judge ``requests``, store every element and return the per-request scoreboard.
+    """Store ``requests`` and return the scoreboard (payload_id, received, accepted, rejected).
 
-    The scoreboard (payload_id, received, accepted, rejected) is written to
-    ``<state>/gate_scoreboard/run=<run_id>``; rerunning a run id replaces it.
+    Running a ``run_id`` again replaces all that it stored, so a failed run can
+    be repeated.  Without one the requests are always added.
     """
-    judged = C.judged_elements(requests, keep_empty=True).persist(StorageLevel.MEMORY_AND_DISK)
+    run_id = run_id or uuid.uuid4().hex
     board_path = f"{paths.state}/gate_scoreboard/run={run_id}"
-    try:
-        accepted = C.accepted_from_judged(judged).drop("payload_id", "pos")
-        storage.append_bronze(accepted, paths.bronze)
-        rejected = C.rejected_from_judged(judged, with_key=True)
-        storage.append_dlq(rejected.withColumn("reason", F.col("reason_code")), paths.schema_dlq)
-        board = C.verdict_counts(judged, "payload_id").select(
-            "payload_id", "received", "accepted", "rejected"
-        )
-        board.write.mode("overwrite").parquet(board_path)
-    finally:
-        judged.unpersist()
+    store_requests(requests, paths, f"run-{run_id}", board_path)
     return spark.read.parquet(board_path)

@@ -507,8 +507,9 @@ def temporal_reject_dedup(spark, data_dir):
     session.prepare(spark)
     rejects = read_table(spark, data_dir, "temporal_rejects")
     path = _lake(spark, "temporal-compact").temporal_dlq
-    quality.temporal_reject_dedup(rejects).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    compacted = quality.temporal_reject_dedup(rejects)
+    storage.write_rows_json(compacted, path)
+    return spark.read.schema(compacted.schema).json(path)
 
 
 # --------------------------------------------------------------------------

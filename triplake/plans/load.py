@@ -59,6 +59,12 @@ def tag_bronze(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _stored_tags(bronze: DataFrame) -> DataFrame:
+    """Tagged Bronze, persisted; only quarantined rows still need their times as text."""
+    text = {f: F.when(F.col("_quarantine").isNotNull(), F.col(f)) for f in schema.TIME_FIELDS}
+    return tag_bronze(bronze).withColumns(text).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def quarantined_rows(tagged: DataFrame) -> DataFrame:
     """Rows set aside, with the Bronze columns unchanged and the reason."""
     return tagged.filter(F.col("_quarantine").isNotNull()).select(
@@ -112,11 +118,11 @@ def load(
         store.create_if_missing()
     if store.exists():
         base_version = store.current_version() if version is None else _base_before(store, version)
-        base = store.read(base_version)
+        base = store.read(base_version, origin=True)
     else:
         base_version, base = -1, initial.select(*schema.SILVER_COLUMNS)
 
-    tagged = tag_bronze(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = _stored_tags(bronze)
     try:
         # One aggregate over the tagged rows: the audit counts, and the action
         # that materialises the persisted frame for the writes below.
@@ -129,17 +135,17 @@ def load(
             F.countDistinct(F.when(valid_flag, F.col("trip_id"))).alias("distinct_trips"),
         ).first().asDict()
         storage.write_rows_json(quarantined_rows(tagged), f"{paths.quarantine}/load={run_id}")
+        usable = parsed_usable(tagged)
+        storage.write_rows_json(
+            rules.temporal_rejects(usable.filter(F.col("_inverted")).drop("_inverted")),
+            f"{paths.temporal_dlq}/load={run_id}",
+        )
         if audit["events_read"] == 0:
             if base_version < 0:
                 base_version = store.commit(base)
             silver = store.read(base_version)
             return LoadResult(silver, base_version, _finish_audit(audit, silver))
 
-        usable = parsed_usable(tagged)
-        storage.write_rows_json(
-            rules.temporal_rejects(usable.filter(F.col("_inverted")).drop("_inverted")),
-            f"{paths.temporal_dlq}/load={run_id}",
-        )
         valid = usable.filter(~F.col("_inverted")).drop("_inverted")
         rows = rules.delay_rule(valid, threshold, load_time)
         # In newest mode the merge's own per-trip window picks the latest
@@ -280,24 +286,27 @@ def replay_by_ingest_day(
     by ingest day, so each daily merge reads only its own partition plus the
     previous version.  The driver loops over the list of days only.
     """
-    tagged = tag_bronze(bronze)
-    quarantined_rows(tagged).write.mode("overwrite").partitionBy("ingest_date").json(
-        f"{paths.quarantine}/replay"
-    )
-    usable = parsed_usable(tagged)
-    rejects = rules.temporal_rejects(usable.drop("_inverted"), keep=("ingest_date",))
-    rejects.write.mode("overwrite").partitionBy("ingest_date").json(f"{paths.temporal_dlq}/replay")
     staging = f"{paths.state}/replay_staging"
-    valid = usable.filter(~F.col("_inverted")).drop("_inverted")
-    stamped = rules.delay_rule(
-        valid.withColumn("_ingest_date", F.col("ingest_date")),
-        threshold,
-        _midnight_after_col(F.col("ingest_date")),
-        keep=("_ingest_date",),
-    )
-    stamped.write.mode("overwrite").partitionBy(
-        "_ingest_date"
-    ).parquet(staging)
+    tagged = _stored_tags(bronze)
+    try:
+        quarantined_rows(tagged).write.mode("overwrite").partitionBy("ingest_date").json(
+            f"{paths.quarantine}/replay"
+        )
+        usable = parsed_usable(tagged)
+        rejects = rules.temporal_rejects(usable.drop("_inverted"), keep=("ingest_date",))
+        rejects.write.mode("overwrite").partitionBy("ingest_date").json(
+            f"{paths.temporal_dlq}/replay"
+        )
+        valid = usable.filter(~F.col("_inverted")).drop("_inverted")
+        stamped = rules.delay_rule(
+            valid.withColumn("_ingest_date", F.col("ingest_date")),
+            threshold,
+            _midnight_after_col(F.col("ingest_date")),
+            keep=("_ingest_date",),
+        )
+        stamped.write.mode("overwrite").partitionBy("_ingest_date").parquet(staging)
+    finally:
+        tagged.unpersist()
     days = [r[0] for r in bronze.select("ingest_date").distinct().orderBy("ingest_date").collect()]
     store.write_version(initial, 0)
     version = 0
@@ -306,7 +315,7 @@ def replay_by_ingest_day(
         if day is None:
             continue
         source = staged.filter(F.col("_ingest_date") == F.lit(day)).drop("_ingest_date")
-        merged = merge(store.read(version), source, "newest")
+        merged = merge(store.read(version, origin=True), source, "newest")
         store.write_version(merged, version + 1)
         version += 1
     return LoadResult(store.read(version), version, {})
@@ -324,8 +333,7 @@ def fold_newest(
     """The result of a day-by-day newest-mode replay, computed in one pass.
 
     Every valid update competes once, stamped with the load time of its
-    ingest day; the per-trip winner under (event_timestamp, processed_at,
-    event_id) is what the sequential replay converges to.
+    ingest day; a trip's winner is what the sequential replay converges to.
     """
     tagged = tag_bronze(bronze)
     valid = parsed_usable(tagged).filter(~F.col("_inverted")).drop("_inverted")

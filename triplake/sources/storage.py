@@ -1,9 +1,11 @@
 """The lakehouse layers on any Hadoop URI: Bronze, dead-letter stores, Silver.
 
-* Bronze: JSON lines (or Parquet) partitioned by ``ingest_date``, append-only,
-  always read with the declared event schema (never inferred).
-* Contract dead-letter store: JSON envelopes partitioned by ``ingest_date``
-  and ``reason``.
+* Bronze: JSON lines (or Parquet) under ``load=L/ingest_date=D``, always read
+  with the declared event schema (never inferred).
+* Contract dead-letter store: JSON envelopes under
+  ``load=L/ingest_date=D/reason=R``.
+* Batch runs and micro-batches add to both in the same way: each has a load id
+  of its own, and running it again replaces what it stored before.
 * Temporal dead-letter store and quarantine: JSON lines, one folder per load
   (or micro-batch), overwritten by a rerun of that load so nothing is
   appended twice.
@@ -12,12 +14,12 @@
   ``trip_id`` so point lookups skip row groups); the newest version with a
   ``_SUCCESS`` marker is current.  A reader bound to a version never sees a
   half-written one, and a trip that moves date exists only in its new
-  partition.  Where a catalog with MERGE support is available, the same
-  merged DataFrame can be written with ``MERGE INTO`` instead.
+  partition.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ from pyspark.sql import types as T
 
 from triplake import schema
 from triplake.functions.timeparse import instant_to_text
+from triplake.operators.state import FROM_UPDATE
 from triplake.sources import fs
 
 
@@ -60,6 +63,10 @@ class LakePaths:
         return f"{self.root}/state"
 
 
+def _load_path(path: str, load_id: str | None) -> str:
+    return f"{path}/load={load_id or uuid.uuid4().hex}"
+
+
 # --------------------------------------------------------------------------
 # Bronze
 # --------------------------------------------------------------------------
@@ -81,14 +88,20 @@ def to_bronze_rows(events: DataFrame) -> DataFrame:
     return events.select(*cols)
 
 
-def append_bronze(events: DataFrame, path: str, fmt: str = "json") -> None:
-    """Append events to Bronze, partitioned by ingest_date."""
+def append_bronze(
+    events: DataFrame, path: str, fmt: str = "json", load_id: str | None = None
+) -> None:
+    """Add events to Bronze, partitioned by ingest_date.
+
+    Events stored earlier under the same ``load_id`` are replaced; without one
+    they are always added.
+    """
     (
         to_bronze_rows(events)
-        .write.mode("append")
+        .write.mode("overwrite")
         .partitionBy("ingest_date")
         .format(fmt)
-        .save(path)
+        .save(_load_path(path, load_id))
     )
 
 
@@ -96,7 +109,8 @@ def read_bronze(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
     """Bronze with the declared schema; an absent location reads as empty."""
     if not fs.exists(spark, path):
         return spark.createDataFrame([], schema.BRONZE_SCHEMA)
-    return spark.read.schema(schema.BRONZE_SCHEMA).format(fmt).load(path)
+    df = spark.read.schema(schema.BRONZE_SCHEMA).format(fmt).load(path)
+    return df.select(*[f.name for f in schema.BRONZE_SCHEMA])
 
 
 def read_bronze_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -124,18 +138,32 @@ def read_bronze_documents(spark: SparkSession, path: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def append_dlq(envelopes: DataFrame, path: str) -> None:
-    """Append contract envelopes partitioned by ingest_date and reason."""
+# A folder name can't hold an empty reason, so the rows hold it as well.
+_EMPTY_REASON = "stored_reason"
+
+
+def append_dlq(envelopes: DataFrame, path: str, load_id: str | None = None) -> None:
+    """Add contract envelopes partitioned by ingest_date and reason.
+
+    Envelopes stored earlier under the same ``load_id`` are replaced; without
+    one they are always added.
+    """
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.DLQ_SCHEMA]
-    envelopes.select(*cols).write.mode("append").partitionBy("ingest_date", "reason").json(path)
+    empty = F.when(F.col("reason") == "", F.lit("")).alias(_EMPTY_REASON)
+    envelopes.select(*cols, empty).write.mode("overwrite").partitionBy(
+        "ingest_date", "reason"
+    ).json(_load_path(path, load_id))
 
 
 def read_dlq(spark: SparkSession, path: str) -> DataFrame:
     """Contract envelopes with the declared schema; absent reads as empty."""
     if not fs.exists(spark, path):
         return spark.createDataFrame([], schema.DLQ_SCHEMA)
-    df = spark.read.schema(schema.DLQ_SCHEMA).json(path)
-    return df.select(*[f.name for f in schema.DLQ_SCHEMA])
+    stored = T.StructType([*schema.DLQ_SCHEMA, T.StructField(_EMPTY_REASON, T.StringType())])
+    df = spark.read.schema(stored).json(path)
+    return df.withColumn("reason", F.coalesce("reason", _EMPTY_REASON)).select(
+        *[f.name for f in schema.DLQ_SCHEMA]
+    )
 
 
 def write_rows_json(rows: DataFrame, path: str) -> None:
@@ -199,9 +227,10 @@ class SilverStore:
     def write_version(self, df: DataFrame, version: int) -> str:
         """Write ``df`` as version ``version`` (replacing a failed attempt)."""
         path = self._version_path(version)
+        origin = [FROM_UPDATE] if FROM_UPDATE in df.columns else []
         # Rows of a date go to few tasks; adaptive execution splits a large date.
         (
-            df.select(*schema.SILVER_COLUMNS)
+            df.select(*schema.SILVER_COLUMNS, *origin)
             .hint("rebalance", "trip_date")
             .sortWithinPartitions("trip_date", "trip_id")
             .write.mode("overwrite")
@@ -218,11 +247,17 @@ class SilverStore:
         self.write_version(df, version)
         return version
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """A committed version (default: the current one)."""
+    def read(self, version: int | None = None, origin: bool = False) -> DataFrame:
+        """A committed version (default: the current one).
+
+        With ``origin`` its rows carry the stored ``from_update``, as merges
+        need it (null where a version was written without it).
+        """
         if version is None:
             version = self.current_version()
         if version is None:
             raise SilverNotReady(f"no Silver table at {self.root}")
-        df = self.spark.read.schema(schema.SILVER_SCHEMA).parquet(self._version_path(version))
-        return df.select(*schema.SILVER_COLUMNS)
+        extra = [T.StructField(FROM_UPDATE, T.BooleanType())] if origin else []
+        stored = T.StructType([*schema.SILVER_SCHEMA, *extra])
+        df = self.spark.read.schema(stored).parquet(self._version_path(version))
+        return df.select(*[f.name for f in stored])

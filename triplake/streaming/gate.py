@@ -1,23 +1,21 @@
 """The contract gate over a stream of request bodies.
 
 Each micro-batch is judged exactly like a batch (the gate is stateless per
-request) and stored under folders keyed by the micro-batch id:
-``<bronze>/batch_id=N/ingest_date=D``, ``<dlq>/batch_id=N/ingest_date=D/
-reason=R`` and the per-request scoreboard under ``<state>/gate_stream/
-batch_id=N``, each overwritten if the batch is replayed.  The checkpoint
+request) and stored as a load of its own next to those of batch runs; what it
+stored is overwritten if the micro-batch is replayed.  The checkpoint
 records which files each batch consumed, so a restart neither repeats nor
 loses a request.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake import schema, session
+from triplake import session
 from triplake.functions.timeparse import utc_hour_start
 from triplake.operators import contract as C
+from triplake.plans.gate import store_requests
 from triplake.sources import fs, storage
 from triplake.streaming.sources import batch_folder
 
@@ -28,21 +26,9 @@ DLQ_MONITOR = "stream_dlq_monitor"
 
 def gate_micro_batch(df: DataFrame, batch_id: int, paths: storage.LakePaths) -> None:
     """Store one micro-batch's accepted events and rejects, and its scoreboard."""
-    spark = df.sparkSession
-    session.prepare(spark)
-    judged = C.judged_elements(df, keep_empty=True).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = storage.to_bronze_rows(C.accepted_from_judged(judged).drop("payload_id", "pos"))
-        accepted.write.mode("overwrite").partitionBy("ingest_date").json(batch_folder(paths.bronze, batch_id))
-        rejected = C.rejected_from_judged(judged, with_key=True).withColumn("reason", F.col("reason_code"))
-        cols = [F.col(f.name).cast(f.dataType) for f in schema.DLQ_SCHEMA]
-        rejected.select(*cols).write.mode("overwrite").partitionBy("ingest_date", "reason").json(
-            batch_folder(paths.schema_dlq, batch_id)
-        )
-        board = C.verdict_counts(judged, "payload_id").select("payload_id", "received", "accepted", "rejected")
-        board.write.mode("overwrite").parquet(batch_folder(f"{paths.state}/{GATE_BOARD}", batch_id))
-    finally:
-        judged.unpersist()
+    session.prepare(df.sparkSession)
+    board_path = batch_folder(f"{paths.state}/{GATE_BOARD}", batch_id)
+    store_requests(df, paths, f"stream-{batch_id:012d}", board_path)
 
 
 def start_gate_stream(

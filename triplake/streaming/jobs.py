@@ -1,6 +1,6 @@
 """Runnable streaming jobs over a data folder: each replays a table as a stream.
 
-The table is laid out as a sequence of files in a fresh source folder; the
+The table is laid out in order as files in a fresh source folder; the
 first run consumes the first half, stops, and a restarted run (same
 checkpoint) consumes the rest, so every job exercises a stop and a restart.
 Each returns the final result, read back from what the stream published.
@@ -9,13 +9,14 @@ Each returns the final result, read back from what the stream published.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triplake import schema, session
 from triplake.sources import storage
 from triplake.sources.tables import read_bronze_table, read_silver_table, read_table
 from triplake.streaming import gate as sgate
 from triplake.streaming import silver as ssilver
-from triplake.streaming.sources import read_stream, received_schema, stage_as_files
+from triplake.streaming.sources import latest_batch, read_stream, received_schema, stage_as_files
 
 # A staged file, and so a micro-batch, has about this many rows at any table size.
 FILE_ROWS = 50_000
@@ -26,8 +27,9 @@ def _two_phase(spark: SparkSession, table: DataFrame, order_by: str, start, purp
     paths = storage.LakePaths(session.new_work_dir(spark, purpose))
     src = f"{paths.root}/source"
     checkpoint = f"{paths.root}/checkpoint"
-    first, second = table.randomSplit([0.5, 0.5], seed=7)
-    for part in (first, second):
+    middle = table.agg(F.percentile_approx(order_by, 0.5)).first()[0]
+    late = F.coalesce(F.col(order_by) > F.lit(middle), F.lit(False))
+    for part in (table.where(~late), table.where(late)):
         stage_as_files(part, src, part.count() // FILE_ROWS + 1, order_by)
         query = start(read_stream(spark, src, schema_), paths, checkpoint)
         query.awaitTermination()
@@ -54,7 +56,7 @@ def stream_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _requests(spark, data_dir), "received_at", sgate.start_scoreboard_stream, "scoreboard", received_schema()
     )
     rows = spark.read.parquet(f"{paths.state}/{sgate.SCOREBOARD}")
-    return _last_batch(rows)
+    return latest_batch(rows)
 
 
 def stream_dlq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +65,7 @@ def stream_dlq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _requests(spark, data_dir), "received_at", sgate.start_dlq_monitor_stream, "dlq-monitor", received_schema()
     )
     rows = spark.read.parquet(f"{paths.state}/{sgate.DLQ_MONITOR}")
-    return _last_batch(rows)
-
-
-def _last_batch(rows: DataFrame) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    top = rows.agg(F.max("batch_id").alias("_top"))
-    return rows.join(top, rows["batch_id"] == top["_top"]).drop("_top", "batch_id")
+    return latest_batch(rows)
 
 
 def _silver_stream(spark: SparkSession, data_dir: str, purpose: str):
@@ -88,22 +83,22 @@ def _silver_stream(spark: SparkSession, data_dir: str, purpose: str):
         return ssilver.start_silver_stream(stream, store, paths, checkpoint)
 
     paths = _two_phase(spark, bronze, "ingest_date", start, purpose, schema.BRONZE_SCHEMA)
-    return paths, holder["store"], start_silver
+    return paths, holder["store"]
 
 
 def bronze_to_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final Silver after streaming all of Bronze (newest mode) from silver_trips."""
-    _, store, _ = _silver_stream(spark, data_dir, "silver-stream")
+    _, store = _silver_stream(spark, data_dir, "silver-stream")
     return store.read()
 
 
 def stream_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Punctuality published after the last micro-batch of the streaming load."""
-    paths, _, _ = _silver_stream(spark, data_dir, "punctuality-stream")
+    paths, _ = _silver_stream(spark, data_dir, "punctuality-stream")
     return ssilver.latest_punctuality(spark, paths)
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that ended DELAYED after the stream and were not DELAYED at the start."""
-    _, store, start_silver = _silver_stream(spark, data_dir, "alerts-stream")
-    return ssilver.final_alerts(start_silver, store.read())
+    paths, store = _silver_stream(spark, data_dir, "alerts-stream")
+    return ssilver.standing_alerts(spark, paths, store.read())

@@ -45,14 +45,6 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id:012d}"
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
-    """All per-batch outputs under ``root`` (one folder per micro-batch)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(root)
-
-
 def latest_batch(df: DataFrame) -> DataFrame:
     """Rows of the highest batch_id only."""
     top = df.agg(F.max("batch_id").alias("_top"))
