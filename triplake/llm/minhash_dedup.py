@@ -12,9 +12,11 @@ linked ones form groups.
 * A table entry with many classes isn't expanded into pairs.  All of its
   classes are compared with its *centre*, the one that shares entries with most
   others: where copies were made from one text, that text.
-* Copies of copies may be near each other and not near the centre.  They carry
-  the words that their own source added to the centre's, so the classes that
-  share such an addition are compared with the one that has least beside it.
+* Copies of copies may be near each other and not near the centre.  They differ
+  from it in the same places as their own source.  So classes that share an
+  addition to the centre's set, or a MinHash value of what they lack of it, are
+  compared with the one among them that differs least.  Classes that are linked
+  with the centre are in one group already and aren't compared again.
 
 Candidates come from sketches; every link is confirmed on the full sets.
 """
@@ -35,8 +37,9 @@ from triplake.llm.tables import Workspace, connected
 SHINGLE_WORDS = 5
 SKETCHES = 8  # in each of the two collections
 VALUES = 2  # MinHash values in a sketch
-# Additions are compared in classes that overlap their centre by this share.
+# Differences are compared in classes that overlap their centre by this share.
 NEAR_CENTRE = 70
+LACK_VALUES = 8  # MinHash values of what a class lacks of its centre
 
 _rng = np.random.default_rng(20)
 _MULTIPLY = _rng.integers(0, 1 << 63, 2 * SKETCHES * VALUES, dtype=np.uint64) * np.uint64(
@@ -118,12 +121,20 @@ def _texts_to_sets(shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return run
 
 
+def _least_values(members: np.ndarray) -> np.ndarray:
+    """LACK_VALUES MinHash values of a set, none of an empty one."""
+    if not len(members):
+        return members
+    pairs = zip(_MULTIPLY[:LACK_VALUES], _ADD[:LACK_VALUES], strict=True)
+    return np.array([(members * times + plus).min() for times, plus in pairs], np.uint64)
+
+
 def _compare(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Whether the sets of a pair overlap enough, and what the first adds to the second."""
+    """Whether the sets of a pair overlap enough, and how the first differs from the second."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, added = [], []
+            linked, changed, differences = [], [], []
             for x, y in zip(batch["set_a"], batch["set_b"], strict=True):
                 one = np.frombuffer(x.as_buffer(), np.uint64)
                 other = np.frombuffer(y.as_buffer(), np.uint64)
@@ -133,15 +144,22 @@ def _compare(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 union = len(other) + len(new)
                 linked.append(100 * common >= percent * union)
                 near = 100 * common >= NEAR_CENTRE * union
-                added.append(new.view(np.int64) if near else new[:0].view(np.int64))
+                changed.append(union - common)
+                if near and len(one):
+                    at = np.minimum(np.searchsorted(one, other), len(one) - 1)
+                    lack = _least_values(other[one[at] != other])
+                    differences.append(np.concatenate([new, lack]).view(np.int64))
+                else:
+                    differences.append(new[:0].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["a"],
                     batch["b"],
                     pa.array(linked, pa.bool_()),
-                    pa.array(added, pa.list_(pa.int64())),
+                    pa.array(changed, pa.int64()),
+                    pa.array(differences, pa.list_(pa.int64())),
                 ],
-                names=["a", "b", "linked", "added"],
+                names=["a", "b", "linked", "changed", "differences"],
             )
 
     return run
@@ -181,7 +199,8 @@ def _confirm(work: Workspace, pairs: DataFrame, sets: DataFrame, percent: int) -
         )
     return work.keep(
         pairs.select("a", "b", "set_a", "set_b").mapInArrow(
-            _compare(percent), "a binary, b binary, linked boolean, added array<bigint>"
+            _compare(percent),
+            "a binary, b binary, linked boolean, changed bigint, differences array<bigint>",
         )
     )
 
@@ -203,16 +222,22 @@ def _links(work: Workspace, documents: DataFrame, classes: DataFrame, percent: i
         .agg(F.first("members").alias("members"))
     )
     first = _confirm(work, pairs, sets, percent)
-    additions = first.select("a", "b", F.size("added").alias("n"), F.explode("added").alias("new"))
+    differing = first.select("a", "b", "linked", "changed", F.explode("differences").alias("at"))
     sources = (
-        additions.groupBy("b", "new")
-        .agg(F.count("*").alias("sharing"), F.min(F.struct("n", "a")).alias("least"))
-        .where("sharing > 1")
-        .select("b", "new", F.col("least.a").alias("source"))
+        differing.groupBy("b", "at")
+        .agg(
+            F.count("*").alias("sharing"),
+            F.bool_and("linked").alias("all_linked"),
+            F.min(F.struct("changed", "a", "linked")).alias("least"),
+        )
+        .where("sharing > 1 and not all_linked")
+        .select(
+            "b", "at", F.col("least.a").alias("source"), F.col("least.linked").alias("source_linked")
+        )
     )
     more = (
-        additions.join(work.keep(sources), ["b", "new"])
-        .where(F.col("a") != F.col("source"))
+        differing.join(work.keep(sources), ["b", "at"])
+        .where((F.col("a") != F.col("source")) & ~(F.col("linked") & F.col("source_linked")))
         .select("a", F.col("source").alias("b"))
         .distinct()
     )
