@@ -18,11 +18,16 @@ REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Python functions receive rows in batches of at most this size, so that long
+# texts don't add up to more than a task's memory.
+ARROW_BATCH_BYTES = 4 << 20
+
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the result-affecting settings and enable adaptive execution."""
+    """Pin the result-affecting settings, bound batches and enable adaptive execution."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
