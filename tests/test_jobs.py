@@ -4,9 +4,11 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import event, requests, silver_rows
 from triplake import schema, session
+from triplake.operators import gate_metrics
 from triplake.plans import jobs
 
 ON_TIME = "2024-09-21T19:15:00+02:00"
@@ -59,6 +61,40 @@ def test_errors_and_volume(spark, folder):
     assert (hour["requests"], hour["received"], hour["accepted"], hour["rejected"]) == (2, 5, 3, 2)
 
 
+def test_volume_counts_each_body_once(spark):
+    bodies = ["[]", "[1, 2, 3]", "{"]
+    hour = gate_metrics.ingest_volume_hourly(requests(spark, bodies)).first()
+    assert (hour["requests"], hour["body_bytes"], hour["received"]) == (3, 12, 4)
+
+
+def test_identifiers_are_trimmed_or_marked(spark, tmp_path):
+    events = [
+        event(trip_id="\u3000 R 7\t", current_station_id=...),
+        event(trip_id=7, current_station_id="\u00a0"),
+    ]
+    requests(spark, [events]).write.parquet(f"{tmp_path}/ingest_requests.parquet")
+    found = sorted(tuple(r)[1:] for r in jobs.identifier_trim(spark, str(tmp_path)).collect())
+    assert found == [(0, "R 7", "ok", None, "missing"), (1, None, "wrong_type", None, "blank")]
+
+
+def test_times_are_read_or_marked(spark, tmp_path):
+    times = {
+        "event_timestamp": 1726900000,
+        "scheduled_departure": "2024-02-30",
+        "actual_departure": None,
+        "scheduled_arrival": "2024-09-21 08:30+02:00",
+        "actual_arrival": ...,
+    }
+    requests(spark, [event(**times)]).write.parquet(f"{tmp_path}/ingest_requests.parquet")
+    found = jobs.timestamp_coercion(spark, str(tmp_path)).withColumn("at", F.unix_seconds("instant"))
+    assert {r["field"]: (r["at"], r["status"]) for r in found.collect()} == {
+        "event_timestamp": (1726900000, "ok"),
+        "scheduled_departure": (None, "bad_datetime"),
+        "actual_departure": (None, "null"),
+        "scheduled_arrival": (1726900200, "ok"),
+    }
+
+
 def test_rejects_are_judged_again(spark, folder):
     found = {r["dlq_key"]: (r["outcome"], r["codes"]) for r in jobs.dlq_reprocess(spark, folder).collect()}
     assert found == {"good": ("recovered", []), "number": ("still_rejected", ["not_object"])}

@@ -492,16 +492,24 @@ def contract_rejected(requests: DataFrame) -> DataFrame:
     return rejected_from_judged(judged_elements(requests))
 
 
-def verdict_counts(judged: DataFrame, *keys: str) -> DataFrame:
-    """Element counts by verdict over judged rows (``keep_empty`` rows count 0)."""
+def stands_for_request() -> Column:
+    """Whether a row is its request's first element, or its empty-list row."""
+    return F.coalesce(F.col("pos"), F.lit(0)) == 0
+
+
+def verdict_counts(judged: DataFrame, *keys: str, more: tuple[Column, ...] = ()) -> DataFrame:
+    """Element counts by verdict over judged rows (``keep_empty`` rows count 0).
+
+    ``more`` are further aggregates of the same groups.
+    """
     v = F.col("verdict")
     return judged.groupBy(*keys).agg(
         F.count("pos").alias("received"),
         F.count(F.when(v == "accepted", 1)).alias("accepted"),
         F.count(F.when(v != "accepted", 1)).alias("rejected"),
         F.count(F.when(v == schema.REASON_MALFORMED, 1)).alias("malformed"),
-        # a request is counted on its first element, or on its empty-list row
-        F.count(F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, 1)).alias("requests"),
+        F.count(F.when(stands_for_request(), 1)).alias("requests"),
+        *more,
     )
 
 

@@ -34,32 +34,25 @@ def record_keys(requests: DataFrame) -> DataFrame:
 
 def ingest_volume_hourly(requests: DataFrame) -> DataFrame:
     """Requests, body bytes and element verdicts per UTC hour of receipt."""
-    req = requests.withColumn("body_bytes", F.octet_length("body"))
-    per_hour_bytes = req.groupBy(utc_hour_start(F.col("received_at")).alias("hour")).agg(
-        F.sum("body_bytes").cast("bigint").alias("body_bytes")
-    )
-    counts = C.verdict_counts(
-        C.judged_elements(requests, keep_empty=True).withColumn(
-            "hour", utc_hour_start(F.col("received_at"))
-        ),
-        "hour",
-    )
-    return counts.join(per_hour_bytes, "hour").select(
+    judged = C.judged_elements(requests.where("received_at is not null"), keep_empty=True)
+    judged = judged.withColumn("hour", utc_hour_start(F.col("received_at")))
+    body_bytes = F.sum(F.when(C.stands_for_request(), F.col("body_bytes"))).alias("body_bytes")
+    return C.verdict_counts(judged, "hour", more=(body_bytes,)).select(
         "hour", "requests", "body_bytes", "received", "accepted", "rejected"
     )
 
 
 def contract_error_summary(requests: DataFrame) -> DataFrame:
     """Failures per (field, code), with malformed elements as ('$', 'not_object')."""
-    j = C.judged_elements(requests)
-    field_errors = j.filter(F.col("is_object")).select(
-        "payload_id", F.explode("errors").alias("e")
-    ).select("payload_id", F.col("e.field").alias("field"), F.col("e.code").alias("code"))
-    malformed = j.filter(~F.col("is_object")).select(
-        "payload_id", F.lit("$").alias("field"), F.lit("not_object").alias("code")
-    )
-    grouped = field_errors.unionByName(malformed).groupBy("field", "code").agg(
-        F.count(F.lit(1)).alias("errors"), F.countDistinct("payload_id").alias("requests")
+    failures = F.when(
+        F.col("is_object"),
+        F.transform("errors", lambda e: F.struct(e["field"].alias("field"), e["code"].alias("code"))),
+    ).otherwise(F.array(F.struct(F.lit("$").alias("field"), F.lit("not_object").alias("code"))))
+    grouped = (
+        C.judged_elements(requests)
+        .select("payload_id", F.inline(failures))
+        .groupBy("field", "code")
+        .agg(F.count(F.lit(1)).alias("errors"), F.countDistinct("payload_id").alias("requests"))
     )
     total = F.sum("errors").over(Window.partitionBy())
     return grouped.withColumn("share_pct", pct_round2(F.col("errors"), total))
