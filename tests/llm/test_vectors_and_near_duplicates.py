@@ -136,6 +136,20 @@ def test_vectors_recall_with_many_cells(spark, monkeypatch):
     assert 0.95 * truth <= found <= truth + 5
 
 
+def test_vectors_of_a_large_group_in_many_cells(spark):
+    """Unequal copies of one vector fill most of 250 cells; every link counts."""
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(12_000, 32))
+    x[:10_000] = x[0] + 0.25 * rng.normal(size=(10_000, 32))  # cosines of about 0.95 with each other
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = np.concatenate([(part @ unit.T >= 0.9).sum(axis=1) - 1 for part in np.split(unit, 12)])
+    frame = spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"
+    )
+    found = embedding_dedup.near_duplicate_vectors(frame, block_rows=48).collect()
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate(links.tolist()))
+
+
 def test_no_vectors(spark):
     frame = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     found = embedding_dedup.near_duplicate_vectors(frame).collect()

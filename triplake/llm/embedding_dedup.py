@@ -1,11 +1,15 @@
-"""Near-duplicate vectors by spherical k-means cells.
+"""Near-duplicate vectors, every pair within the link angle compared.
 
 A k-means model on the unit sphere, fitted on a bounded sample, splits the
-vectors into cells.  Each vector belongs to its nearest cell and visits the
-next few, where it meets the vectors that live there.  Within a cell, blocks of
-rows are multiplied in double precision, so the cosine of every pair that meets
-is exact.  A block product reports for each row how many others it is linked
-with and one member of its linked group; pairs are never written out.
+vectors into cells.  Each vector lives in its nearest cell and is a guest in
+every earlier cell whose border lies within the link angle, so each linked pair
+meets exactly once, in the earlier one of its two cells.  Cells that are farther
+away are skipped without loss; where the data has no clusters, few are, and the
+work grows with the square of the distinct vectors.
+
+Within a cell, blocks of rows are multiplied in double precision.  A block
+product reports for each row how many others it is linked with and one member of
+its linked group; pairs are never written out.
 
 Equal vectors are one row with a count, so a vector that fills a third of the
 table costs as much as any other.  A cell of any size is split into blocks.
@@ -18,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.llm.tables import Workspace, connected
@@ -27,8 +31,10 @@ from triplake.llm.tables import Workspace, connected
 # cells, which bounds what the tasks are sent; all vectors are then assigned.
 SAMPLE_ROWS = 20_000
 MAX_CELLS = 2_048
-VISITS = 8  # cells in which a vector meets others, its own included
-BLOCK_ROWS = 1_024
+# A block has at most this many rows, and fewer where vectors are long.
+BLOCK_ROWS = 8_192
+BLOCK_NUMBERS = 4 << 20
+STEP_ROWS = 512  # of a block, multiplied at a time
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -62,77 +68,95 @@ def fit_cells(sample: np.ndarray, cells: int, turns: int = 8) -> np.ndarray:
     return centres
 
 
-def _assign(centres: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row for each cell a vector visits, its own cell first in ``visits``."""
+def _assign(
+    centres: np.ndarray, at_least: float
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The own cell of each vector, and all cells where it meets others.
+
+    The way from a vector to one in another cell crosses the plane between the
+    two centres.  So they are only linked if that plane is within the link angle.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reach = math.sqrt(1 - at_least**2) if 0 < at_least < 1 else float(at_least <= 0)
+        apart = np.sqrt(np.maximum(2 - 2 * (centres @ centres.T), 0))
         for whole in batches:
             for low in range(0, whole.num_rows, 2048):
                 batch = whole.slice(low, 2048)
                 near = _unit(_rows(batch["vector"], centres.shape[1])) @ centres.T
-                visits = np.argsort(-near, axis=1, kind="stable")[:, :VISITS].astype(np.int32)
-                count = visits.shape[1]
-                take = pa.array(np.repeat(np.arange(batch.num_rows), count))
+                home = near.argmax(axis=1)
+                beyond = near.max(axis=1, keepdims=True) - near
+                # The small number covers what rounding may add.
+                meets = beyond <= reach * apart[home] + 1e-7
+                meets &= np.arange(len(centres)) <= home[:, None]
+                cells = np.nonzero(meets)[1].astype(np.int32)
+                bounds = np.append(0, np.cumsum(meets.sum(axis=1))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(visits.ravel()),
-                        batch["class"].take(take),
-                        batch["copies"].take(take),
-                        batch["vector"].take(take),
-                        pa.array(list(np.repeat(visits, count, axis=0)), pa.list_(pa.int32())),
+                        pa.array(home.astype(np.int32)),
+                        pa.ListArray.from_arrays(bounds, cells),
+                        batch["class"],
+                        batch["copies"],
+                        batch["vector"],
                     ],
-                    names=["cell", "class", "copies", "vector", "visits"],
+                    names=["home", "cells", "class", "copies", "vector"],
                 )
 
     return run
 
 
-def _groups(linked: np.ndarray) -> np.ndarray:
-    """The smallest row number of each row's linked group; ``linked`` is symmetric."""
-    label = np.arange(len(linked))
-    busy = np.flatnonzero(linked.any(axis=1))
-    while len(busy):
-        part = linked[np.ix_(busy, busy)]
-        least = np.where(part, label[busy], len(linked)).min(axis=1)
-        new = np.minimum(label[busy], least)
-        if (new == label[busy]).all():
-            break
-        label[busy] = new
-    return label
+def _groups(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and column the first row of its linked group, or -1."""
+    rows, columns = np.full(linked.shape[0], -1), np.full(linked.shape[1], -1)
+    for first in np.flatnonzero(linked.any(axis=1)):
+        if rows[first] >= 0:
+            continue
+        rows[first] = first
+        new = np.array([first])
+        while len(new):
+            reached = np.flatnonzero(linked[new].any(axis=0) & (columns < 0))
+            columns[reached] = first
+            new = np.flatnonzero(linked[:, reached].any(axis=1) & (rows < 0))
+            rows[new] = first
+    return rows, columns
 
 
 def _multiply(width: int, at_least: float) -> Callable[[pa.Table], pa.Table]:
     """Links among the rows of one block, or between those of two."""
 
     def run(table: pa.Table) -> pa.Table:
-        cell = table["cell"][0].as_py()
         one, other = table["block_a"][0].as_py(), table["block_b"][0].as_py()
         block = table["block"].to_numpy()
         unit = _unit(_rows(table["vector"].combine_chunks(), width))
-        visits = np.array(table["visits"].to_pylist(), np.int32)
-        home = visits[:, 0]
-        linked = unit @ unit.T >= at_least
-        np.fill_diagonal(linked, False)
-        if one != other:
-            linked &= block[:, None] != block[None, :]
-        # A pair that meets in both of its own cells counts in the first of them.
-        lives = home == cell
-        linked &= lives[:, None] | lives[None, :]
-        rows, columns = np.nonzero(linked & ~(lives[:, None] & lives[None, :]))
-        guest = np.where(lives[rows], columns, rows)
-        host = np.where(lives[rows], rows, columns)
-        again = (home[guest] < cell) & (visits[host] == home[guest][:, None]).any(axis=1)
-        linked[rows[again], columns[again]] = False
-        copies = table["copies"].to_numpy()
-        links = linked @ copies.astype(np.float64)
-        found = np.flatnonzero(links)
-        label = _groups(linked)
+        copies = table["copies"].to_numpy().astype(np.float64)
+        upper, lower = np.flatnonzero(block == one), np.flatnonzero(block == other)
+        linked = np.empty((len(upper), len(lower)), bool)
+        across = unit[lower].T
+        for low in range(0, len(upper), STEP_ROWS):
+            part = slice(low, low + STEP_ROWS)
+            np.greater_equal(unit[upper[part]] @ across, at_least, out=linked[part])
+        if one == other:
+            np.fill_diagonal(linked, False)
+        rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        linked = linked[np.ix_(rows, columns)]
+        upper, lower = upper[rows], lower[columns]
+        links, links_across = np.zeros(len(upper)), np.zeros(len(lower))
+        for low in range(0, len(upper), STEP_ROWS):
+            part = slice(low, low + STEP_ROWS)
+            numbers = linked[part].astype(np.float64)
+            links[part] = numbers @ copies[lower]
+            links_across += copies[upper[part]] @ numbers
+        if one == other:
+            # Rows and columns are the same vectors; each belongs to its own group.
+            np.fill_diagonal(linked, True)
+            links_across[:] = 0
+        label, label_across = _groups(linked)
         classes = table["class"].combine_chunks()
         return pa.table(
             {
-                "a": classes.take(pa.array(found)),
-                "b": classes.take(pa.array(label[found])),
-                "links": pa.array(links[found].astype(np.int64)),
+                "a": classes.take(pa.array(np.concatenate([upper, lower]))),
+                "b": classes.take(pa.array(upper[np.concatenate([label, label_across])])),
+                "links": pa.array(np.concatenate([links, links_across]).astype(np.int64)),
             }
         )
 
@@ -146,7 +170,7 @@ def near_duplicate_vectors(
 
     Takes vec_id and embedding (an array of numbers); other columns are ignored.
     Returns one row for each row: vec_id, n_links (other rows within the cosine
-    ``at_least`` that were met), component_id (smallest vec_id of the group) and
+    ``at_least``), component_id (smallest vec_id of the group) and
     kept (whether that is the row's own).
 
     A vector that is null, empty or all zeros, or that holds a null, NaN or
@@ -189,26 +213,50 @@ def near_duplicate_vectors(
             F.lit(True).alias("kept"),
         )
     sample = classes.orderBy("class").limit(SAMPLE_ROWS).select("vector").toArrow()
-    cells = min(MAX_CELLS, math.ceil(math.sqrt(size["n"]) / 4))
+    block_rows = max(1, min(block_rows, BLOCK_NUMBERS // size["width"]))
+    cells = min(MAX_CELLS, math.ceil(size["n"] / block_rows))
     centres = fit_cells(_unit(_rows(sample["vector"].combine_chunks(), size["width"])), cells)
 
     element = classes.schema["vector"].dataType.simpleString()
-    fields = f"cell int, class binary, copies bigint, vector {element}, visits array<int>"
-    visiting = work.keep(
-        classes.select("class", "copies", "vector").mapInArrow(_assign(centres), fields)
+    fields = f"home int, cells array<int>, class binary, copies bigint, vector {element}"
+    assigned = work.keep(
+        classes.select("class", "copies", "vector").mapInArrow(_assign(centres, at_least), fields)
     )
-    # One row for each cell, of which there are MAX_CELLS at most.
-    blocks = visiting.groupBy("cell").agg(
-        F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")
+
+    def blocks(lives: Column) -> Column:
+        return F.ceil(F.count_if(lives) / block_rows).cast("int")
+
+    # One row for each cell, of which there are MAX_CELLS at most.  The blocks of
+    # those who live there come first, then those of its guests.
+    lives = F.col("home") == F.col("cell")
+    counts = work.keep(
+        assigned.select("home", F.explode("cells").alias("cell"))
+        .groupBy("cell")
+        .agg(blocks(lives).alias("own"), blocks(~lives).alias("guests"))
     )
-    # The rows of two blocks meet in the one task for this pair of blocks.
+    # The rows of two blocks meet in the one task for this pair of blocks; guests
+    # meet only those who live in the cell.
+    spread = F.xxhash64("class")
+    last = F.when(lives, F.col("own") + F.col("guests")).otherwise(F.col("own")) - 1
     paired = (
-        visiting.join(F.broadcast(blocks), "cell")
-        .withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("block_a", F.least("block", "with"))
-        .withColumn("block_b", F.greatest("block", "with"))
-        .drop("with", "blocks")
+        assigned.withColumn("cell", F.explode("cells"))
+        .join(F.broadcast(counts), "cell")
+        .withColumn(
+            "block",
+            F.when(lives, F.pmod(spread, "own"))
+            .otherwise(F.col("own") + F.pmod(spread, "guests"))
+            .cast("int"),
+        )
+        .withColumn("with", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .select(
+            "cell",
+            F.least("block", "with").alias("block_a"),
+            F.greatest("block", "with").alias("block_b"),
+            "block",
+            "class",
+            "copies",
+            "vector",
+        )
     )
     met = work.keep(
         paired.groupBy("cell", "block_a", "block_b").applyInArrow(
