@@ -71,6 +71,30 @@ def test_documents_equal_brute_force(spark):
         assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_documents_of_shared_passages(spark):
+    """Texts made of the same passages, each with a near copy (made-up words)."""
+    chance = random.Random(12)
+    passages = [[f"p{k}-{i}" for i in range(30)] for k in range(14)]
+    texts = []
+    for _ in range(1000):
+        text = [w for p in chance.sample(passages, 10) for w in p]
+        texts.append(" ".join(text))
+        for at in chance.sample(range(300), 2):
+            text[at] = f"n{chance.random()}"
+        texts.append(" ".join(text))
+    sets = [_shingles(t) for t in texts]
+    places = {s: i for i, s in enumerate(set().union(*sets))}
+    holds = np.zeros((len(sets), len(places)), np.float32)
+    for row, own in zip(holds, sets, strict=True):
+        row[[places[s] for s in own]] = 1
+    common, sizes = holds @ holds.T, holds.sum(axis=1)
+    linked = np.argwhere(100 * common >= 80 * (sizes[:, None] + sizes - common))
+    expected = _groups(list(range(len(texts))), set(map(tuple, linked.tolist())))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = minhash_dedup.near_duplicates(frame).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected
+
+
 def test_documents_odd_keys(spark):
     text = "one two three four five six seven"
     rows = [(None, text), (4, text), (4, text), (4, "something else"), (None, None)]

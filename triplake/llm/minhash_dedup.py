@@ -17,6 +17,10 @@ linked ones form groups.
   addition to the centre's set, or a MinHash value of what they lack of it, are
   compared with the one among them that differs least.  Classes that are linked
   with the centre are in one group already and aren't compared again.
+* Where the classes of an entry are in several groups after that, as with texts
+  put together from the same passages, those outside its largest group are
+  compared with all classes of the other groups whose fingerprints
+  of one bit for each of 256 MinHash values are close.
 
 Candidates come from sketches; every link is confirmed on the full sets.
 """
@@ -47,6 +51,10 @@ _MULTIPLY = _rng.integers(0, 1 << 63, 2 * SKETCHES * VALUES, dtype=np.uint64) *
 ) + np.uint64(1)
 _ADD = _rng.integers(0, 1 << 63, 2 * SKETCHES * VALUES, dtype=np.uint64)
 
+BITS = 256  # in a fingerprint, one for each of so many MinHash values
+_BIT_MULTIPLY = _rng.integers(0, 1 << 63, BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BIT_ADD = _rng.integers(0, 1 << 63, BITS, dtype=np.uint64)
+
 _SLICE_BYTES = 4 << 20
 
 
@@ -82,6 +90,17 @@ def _sketches(sets: list[np.ndarray]) -> np.ndarray:
     return sketches.view(np.int64)
 
 
+def _fingerprints(sets: list[np.ndarray]) -> np.ndarray:
+    """BITS bits for each set, as numbers of 64; no set may be empty."""
+    together = np.concatenate(sets)
+    bounds = np.cumsum([0, *map(len, sets[:-1])])
+    bits = np.zeros((len(sets), BITS // 64), np.uint64)
+    for i, (times, plus) in enumerate(zip(_BIT_MULTIPLY, _BIT_ADD, strict=True)):
+        least = np.minimum.reduceat(together * times + plus, bounds)
+        bits[:, i // 64] |= (words.mix(least) & np.uint64(1)) << np.uint64(i % 64)
+    return bits.view(np.int64)
+
+
 def _sketch_texts(shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,10 +131,14 @@ def _texts_to_sets(shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, texts in slices(batch["text"]):
-                sets = [s.tobytes() for s in shingle_sets(texts, shingle)]
+                sets = shingle_sets(texts, shingle)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["class"].slice(low, len(texts)), pa.array(sets, pa.binary())],
-                    names=["class", "members"],
+                    [
+                        batch["class"].slice(low, len(texts)),
+                        pa.array([s.tobytes() for s in sets], pa.binary()),
+                        pa.array(list(_fingerprints(sets)), pa.list_(pa.int64())),
+                    ],
+                    names=["class", "members", "bits"],
                 )
 
     return run
@@ -165,8 +188,8 @@ def _compare(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
-def _candidates(work: Workspace, classes: DataFrame) -> DataFrame:
-    """Pairs of a class and the centre of a table entry that holds both."""
+def _entries(work: Workspace, classes: DataFrame) -> DataFrame:
+    """The keys of the table entries that each class shares with others."""
     keys = (
         classes.select("class", "sketches", F.posexplode(F.slice("sketches", 1, SKETCHES)))
         .withColumnsRenamed({"pos": "i", "col": "first"})
@@ -176,11 +199,15 @@ def _candidates(work: Workspace, classes: DataFrame) -> DataFrame:
         .select("class", F.xxhash64("i", "first", "pos", "col").alias("key"))
     )
     shared = work.keep(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-    entries = work.keep(
+    return work.keep(
         keys.join(shared, "key")
         .groupBy("class")
         .agg(F.sum("n").alias("company"), F.collect_list("key").alias("keys"))
     ).select("class", "company", F.explode("keys").alias("key"))
+
+
+def _with_centres(work: Workspace, entries: DataFrame) -> DataFrame:
+    """Pairs of a class and the centre of a table entry that holds both."""
     centres = work.keep(
         entries.groupBy("key").agg(F.max(F.struct("company", "class")).alias("centre"))
     ).select("key", F.col("centre.class").alias("b"))
@@ -192,10 +219,62 @@ def _candidates(work: Workspace, classes: DataFrame) -> DataFrame:
     )
 
 
+def _across_groups(
+    work: Workspace, entries: DataFrame, sets: DataFrame, links: DataFrame, percent: int
+) -> DataFrame:
+    """Pairs that share a table entry and aren't in one group by ``links``.
+
+    Pairs whose sizes or fingerprints are too different are left out.  Of the pairs
+    that overlap by ``percent``, about one in a million has such fingerprints.
+    """
+    roots = connected(work, links)
+    grouped = work.keep(
+        sets.join(roots, F.col("class") == F.col("node"), "left").select(
+            "class",
+            F.coalesce("root", "class").alias("root"),
+            F.octet_length("members").alias("n_bytes"),
+            "bits",
+        )
+    )
+    members = entries.select("class", "key").join(grouped, "class")
+    largest = work.keep(
+        members.groupBy("key", "root")
+        .agg(F.count("*").alias("n"))
+        .groupBy("key")
+        .agg(F.max(F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"))
+        .where("groups > 1")
+        .select("key", F.col("largest.root").alias("largest"))
+    )
+    divided = work.keep(members.join(largest, "key"))
+    outside = divided.where("root != largest").select(
+        "key",
+        F.col("class").alias("a"),
+        F.col("root").alias("root_a"),
+        F.col("n_bytes").alias("n"),
+        F.col("bits").alias("own"),
+    )
+    size = F.col("n_bytes")
+    fits = 100 * F.least("n", size) >= percent * F.greatest("n", size)
+    # A pair outside the largest group would come from both sides.
+    once = (F.col("root") == F.col("largest")) | (F.col("a") < F.col("class"))
+    differing = sum(
+        F.bit_count(F.col("own")[i].bitwiseXOR(F.col("bits")[i])) for i in range(BITS // 64)
+    )
+    # Half of the MinHash values that differ have different bits.
+    share = max(0, 100 - percent) / 200
+    most = BITS * share + 5 * (BITS * share * (1 - share)) ** 0.5
+    return (
+        outside.join(divided, "key")
+        .where((F.col("root_a") != F.col("root")) & once & fits & (differing <= most))
+        .select("a", F.col("class").alias("b"))
+        .distinct()
+    )
+
+
 def _confirm(work: Workspace, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(
-            sets.withColumnsRenamed({"class": side, "members": f"set_{side}"}), side
+            sets.select("class", "members").withColumnsRenamed({"class": side, "members": f"set_{side}"}), side
         )
     return work.keep(
         pairs.select("a", "b", "set_a", "set_b").mapInArrow(
@@ -206,7 +285,8 @@ def _confirm(work: Workspace, pairs: DataFrame, sets: DataFrame, percent: int) -
 
 
 def _links(work: Workspace, documents: DataFrame, classes: DataFrame, percent: int, shingle: int):
-    pairs = work.keep(_candidates(work, classes))
+    entries = _entries(work, classes)
+    pairs = work.keep(_with_centres(work, entries))
     compared = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
     wanted = classes.join(compared, "class").select(
         "class", F.col("source.doc_id").alias("id"), F.col("source.content").alias("digest")
@@ -217,9 +297,9 @@ def _links(work: Workspace, documents: DataFrame, classes: DataFrame, percent: i
             F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("digest")),
         )
         .select("class", "text")
-        .mapInArrow(_texts_to_sets(shingle), "class binary, members binary")
+        .mapInArrow(_texts_to_sets(shingle), "class binary, members binary, bits array<bigint>")
         .groupBy("class")
-        .agg(F.first("members").alias("members"))
+        .agg(F.first("members").alias("members"), F.first("bits").alias("bits"))
     )
     first = _confirm(work, pairs, sets, percent)
     differing = first.select("a", "b", "linked", "changed", F.explode("differences").alias("at"))
@@ -242,7 +322,10 @@ def _links(work: Workspace, documents: DataFrame, classes: DataFrame, percent: i
         .distinct()
     )
     second = _confirm(work, work.keep(more), sets, percent)
-    return first.union(second).where("linked").select("a", "b")
+    links = first.union(second).where("linked").select("a", "b")
+    rest = work.keep(_across_groups(work, entries, sets, links, percent))
+    third = _confirm(work, rest, sets, percent)
+    return links.union(third.where("linked").select("a", "b"))
 
 
 def near_duplicates(
