@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from triplake.llm import (
     decontamination,
     embedding_dedup,
+    importance_resampling,
     language_id,
     line_dedup,
     minhash_dedup,
     packing,
+    quality_rules,
     secret_scan,
     token_counts,
     toxicity,
@@ -87,3 +89,25 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.toxicity(
         _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they resemble the benchmark."""
+    ranked = importance_resampling.resample(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    )
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are worth keeping, with the counts behind it."""
+    return quality_rules.judge(_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+    )
