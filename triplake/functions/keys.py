@@ -43,3 +43,16 @@ def dlq_key(received_at: Column, reason_code: Column) -> Column:
         storage_stamp(received_at),
         F.lit(".json"),
     )
+
+
+def unique_key(received_at: Column, name: Column, payload_id: Column, pos: Column, accepted: Column) -> Column:
+    """A key that no other element has: its day, its trip or reason (``name``), its origin.
+
+    The request's id and the place in it tell apart elements that came at one moment.
+    """
+    folder = F.when(accepted, "train_events").otherwise("schema_rejected")
+    level = F.when(accepted, "trip_id=").otherwise("reason=")
+    day = F.concat(F.lit("ingest_date="), F.date_format(utc_date(received_at), "yyyy-MM-dd"))
+    value = F.concat(level, F.replace(name, F.lit("/"), F.lit("_")))
+    file = F.concat(F.concat_ws("_", storage_stamp(received_at), payload_id, pos), F.lit(".json"))
+    return F.concat_ws("/", folder, day, value, file)

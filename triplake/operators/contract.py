@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake import schema
-from triplake.functions.keys import dlq_key
+from triplake.functions.keys import dlq_key, unique_key
 from triplake.functions.text import unicode_trim
 from triplake.functions.timeparse import (
     EPOCH_TEXT,
@@ -464,21 +464,23 @@ def _envelope() -> list[Column]:
 def stored_elements(requests: DataFrame) -> DataFrame:
     """What the gate stores of each element, without the columns of the checks.
 
-    ``event`` is the normalised event of an accepted element and ``envelope``
+    ``record_key`` is the element's own key.  ``event`` is the normalised event of an accepted element and ``envelope``
     that of a rejected one; the other of the two is null.  A body ``[]`` keeps
     one row with neither.
     """
     judged = judged_elements(requests, keep_empty=True)
     accepted = F.col("verdict") == "accepted"
-    key = dlq_key(F.col("received_at"), F.col("verdict")).alias("dlq_key")
+    name = F.when(accepted, trimmed_identifier("trip_id")).otherwise(F.col("verdict"))
+    key = unique_key(F.col("received_at"), name, F.col("payload_id"), F.col("pos"), accepted)
     reason = F.col("verdict").alias("reason")
     return judged.select(
         "payload_id",
         "pos",
         "verdict",
         utc_date(F.col("received_at")).alias("ingest_date"),
+        F.when(F.col("verdict").isNotNull(), key).alias("record_key"),
         F.when(accepted, F.struct(*normalised_event())).alias("event"),
-        F.when(~accepted, F.struct(key, reason, *_envelope())).alias("envelope"),
+        F.when(~accepted, F.struct(reason, *_envelope())).alias("envelope"),
     )
 
 
@@ -513,6 +515,23 @@ def verdict_counts(judged: DataFrame, *keys: str, more: tuple[Column, ...] = ())
     )
 
 
+def receipts(elements: DataFrame) -> DataFrame:
+    """Per request: element counts, and the keys of what was stored in the order received.
+
+    ``elements`` are those of :func:`stored_elements`.
+    """
+
+    def keys(kept: Column) -> Column:
+        placed = F.array_sort(F.collect_list(F.when(kept, F.struct("pos", "record_key"))))
+        return F.transform(placed, lambda element: element["record_key"])
+
+    accepted = F.col("verdict") == "accepted"
+    more = (keys(accepted).alias("bronze_keys"), keys(~accepted).alias("dlq_keys"))
+    return verdict_counts(elements, "payload_id", more=more).select(
+        "payload_id", "received", "accepted", "rejected", "bronze_keys", "dlq_keys"
+    )
+
+
 def request_scoreboard(requests: DataFrame) -> DataFrame:
     """Per request: elements received, accepted and rejected ([] gives zeros)."""
     return verdict_counts(judged_elements(requests, keep_empty=True), "payload_id").select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake import schema
@@ -10,6 +10,7 @@ from triplake.functions.keys import bronze_key, dlq_key
 from triplake.functions.numeric import int_div, pct_round2
 from triplake.functions.timeparse import utc_hour_start
 from triplake.operators import contract as C
+from triplake.operators import rules
 
 
 def record_keys(requests: DataFrame) -> DataFrame:
@@ -98,6 +99,73 @@ def operator_default_share(requests: DataFrame) -> DataFrame:
     return g.withColumn("defaulted_pct", pct_round2(F.col("defaulted"), F.col("accepted")))
 
 
+def _latency() -> Column:
+    """Receipt minus emission time in whole seconds, negative for clocks ahead."""
+    return int_div(F.unix_micros("received_at") - F.unix_micros("event_timestamp"), F.lit(1000000))
+
+
+def gate_latency_by_hour(accepted: DataFrame) -> DataFrame:
+    """Latency percentiles of accepted events per source and hour of receipt.
+
+    ``accepted`` holds source, received_at and event_timestamp.  The sketches behind the
+    percentiles have a fixed size and are off by a ten-thousandth of the ranks at most.
+    """
+    marks = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
+    hour = utc_hour_start(F.col("received_at")).alias("hour")
+    latency = F.percentile_approx(_latency(), list(marks.values()), 10_000)
+    found = accepted.groupBy("source", hour).agg(F.count("*").alias("events"), latency.alias("at"))
+    return found.select(
+        "source", "hour", "events", *[F.col("at")[i].alias(name) for i, name in enumerate(marks)]
+    )
+
+
+def feed_funnel(requests: DataFrame) -> DataFrame:
+    """Per source: where its elements end on their way into an empty Silver table.
+
+    Each is rejected by the contract or by the temporal guard, or it is the one that its
+    trip keeps, or it gives way to another.  Elements are judged once; then each source
+    puts forward its best element of every trip.
+    """
+    judged = C.judged_elements(requests, keep_empty=True)
+    events = judged.select(
+        "source", "received_at", "payload_id", "pos", "verdict", *C.normalised_event()
+    )
+    place = (
+        F.when(F.col("verdict").isNull(), F.lit("none"))
+        .when(F.col("verdict") != "accepted", F.lit("contract_rejected"))
+        .when(rules.temporal_violation(), F.lit("temporal_rejected"))
+        .otherwise(F.lit("valid"))
+    )
+    # The greatest wins: the newest update, and among equals the first received.
+    rank = F.struct(
+        "event_timestamp",
+        "event_id",
+        (-F.unix_micros("received_at")).alias("received"),
+        (-F.col("payload_id")).alias("payload"),
+        (-F.col("pos")).alias("pos"),
+    )
+    trip = F.when(F.col("place") == "valid", F.col("trip_id")).alias("trip")
+    best = (
+        events.withColumn("place", place)
+        .groupBy("source", "place", trip)
+        .agg(F.count("*").alias("n"), F.max(rank).alias("best"))
+    )
+    valid = F.col("place") == "valid"
+    kept = valid & (F.col("best") == F.max("best").over(Window.partitionBy("place", "trip")))
+    counted = best.select("source", "place", "n", F.when(kept, 1).otherwise(0).alias("kept"))
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("place") == name, F.col("n"))), F.lit(0))
+
+    return counted.groupBy("source").agg(
+        F.coalesce(F.sum(F.when(F.col("place") != "none", F.col("n"))), F.lit(0)).alias("received"),
+        total("contract_rejected").alias("contract_rejected"),
+        total("temporal_rejected").alias("temporal_rejected"),
+        (total("valid") - F.sum("kept")).alias("superseded"),
+        F.sum("kept").alias("in_silver"),
+    )
+
+
 def telemetry_latency(accepted: DataFrame) -> DataFrame:
     """Receipt minus emission time (whole seconds) of accepted events per source.
 
@@ -105,10 +173,7 @@ def telemetry_latency(accepted: DataFrame) -> DataFrame:
     counted per latency first; the lower median is the first latency at which
     half of them are reached, so no task holds or sorts a source's events.
     """
-    lat = int_div(
-        F.unix_micros("received_at") - F.unix_micros("event_timestamp"), F.lit(1000000)
-    )
-    counts = accepted.groupBy("source", lat.alias("latency")).agg(F.count("*").alias("n"))
+    counts = accepted.groupBy("source", _latency().alias("latency")).agg(F.count("*").alias("n"))
     each = Window.partitionBy("source")
     reached = F.sum("n").over(each.orderBy(F.col("latency").asc_nulls_last()))
     known = F.sum(F.when(F.col("latency").isNotNull(), F.col("n"))).over(each)

@@ -256,6 +256,54 @@ def route_punctuality(silver: DataFrame) -> DataFrame:
     )
 
 
+def route_duration_drift(silver: DataFrame) -> DataFrame:
+    """Per route and week, mean run times and how they moved since the week before.
+
+    The week before is the nearest earlier one of the route that has a mean, so a week
+    without trains leaves no gap.  Each trip with both scheduled times counts.
+    """
+    planned = seconds_between(F.col("scheduled_arrival"), F.col("scheduled_departure"))
+    actual = seconds_between(F.col("actual_arrival"), F.col("actual_departure"))
+    departs = utc_date(F.col("scheduled_departure"))
+    week = F.date_sub(departs, F.weekday(departs))
+    route = ["origin_station_id", "destination_station_id"]
+
+    def total(seconds: Column) -> Column:
+        return F.struct(
+            F.sum(seconds).cast("decimal(19,0)").alias("seconds"),
+            F.count(seconds).cast("decimal(19,0)").alias("trips"),
+        )
+
+    weeks = (
+        silver.where(planned.isNotNull())
+        .groupBy(*route, week.alias("week_start"))
+        .agg(total(planned).alias("scheduled"), total(actual).alias("actual"))
+    )
+    earlier = (
+        Window.partitionBy(*route).orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    )
+
+    def mean(now: str) -> Column:
+        return round_ratio2(F.col(f"{now}.seconds"), F.col(f"{now}.trips") * 60)
+
+    def drift(now: str) -> Column:
+        known = F.when(F.col(f"{now}.trips") > 0, F.col(now))
+        before = F.last(known, ignorenulls=True).over(earlier)
+        difference = known["seconds"] * before["trips"] - before["seconds"] * known["trips"]
+        return round_ratio2(difference, known["trips"] * before["trips"] * 60)
+
+    return weeks.select(
+        *route,
+        "week_start",
+        F.col("scheduled.trips").cast("long").alias("trips"),
+        mean("scheduled").alias("scheduled_minutes"),
+        drift("scheduled").alias("scheduled_drift"),
+        F.col("actual.trips").cast("long").alias("actual_trips"),
+        mean("actual").alias("actual_minutes"),
+        drift("actual").alias("actual_drift"),
+    )
+
+
 def departure_delay_seconds(df: DataFrame) -> Column:
     return seconds_between(F.col("actual_departure"), F.col("scheduled_departure"))
 
@@ -356,8 +404,20 @@ def delay_percentiles(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def sample_trips(silver: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``."""
-    return silver.sample(withReplacement=False, fraction=float(fraction), seed=int(seed))
+    """Keep each row with probability ``fraction``, decided by its values and ``seed``.
+
+    Equal rows are numbered, and each is decided by its number, so the same rows give the
+    same sample however they are stored or read.
+    """
+    copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    row = F.xxhash64(F.lit(int(seed)), *[F.struct(F.col(c).isNull(), c) for c in silver.columns])
+    chance = F.pmod(F.xxhash64("_row", "_copy"), F.lit(1 << 52)) / float(1 << 52)
+    return (
+        silver.withColumn("_row", row)
+        .withColumn("_copy", copy)
+        .where(chance < float(fraction))
+        .drop("_row", "_copy")
+    )
 
 
 def expected_status(delay: Column, threshold: int = schema.DEFAULT_THRESHOLD_MIN) -> Column:

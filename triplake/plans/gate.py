@@ -1,8 +1,8 @@
 """The contract gate as a job: split, judge, store, report.
 
 Bodies are judged once and feed every sink: accepted events go to Bronze by
-ingest day, rejects to the dead-letter store by day and reason, and the
-per-request scoreboard is written next to them.  A bad element never fails its
+ingest day, rejects to the dead-letter store by day and reason, and a receipt for
+each request is written next to them.  A bad element never fails its
 request or batch: verdicts are column values, not exceptions.
 """
 
@@ -12,6 +12,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triplake.operators import contract as C
 from triplake.sources import storage
@@ -20,20 +21,18 @@ from triplake.sources import storage
 def store_requests(
     requests: DataFrame, paths: storage.LakePaths, load_id: str, board_path: str
 ) -> None:
-    """Judge ``requests`` and store every element and the per-request scoreboard.
+    """Judge ``requests`` and store every element, and a receipt for each request.
 
     Whatever an earlier run with the same ``load_id`` stored is replaced.
     """
     elements = C.stored_elements(requests).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted = elements.where("event is not null").select("ingest_date", "event.*")
+        accepted = elements.where("event is not null").select("ingest_date", "record_key", "event.*")
         storage.append_bronze(accepted, paths.bronze, load_id=load_id)
-        rejected = elements.where("envelope is not null").select("ingest_date", "envelope.*")
+        key = F.col("record_key").alias("dlq_key")
+        rejected = elements.where("envelope is not null").select("ingest_date", key, "envelope.*")
         storage.append_dlq(rejected, paths.schema_dlq, load_id)
-        board = C.verdict_counts(elements, "payload_id")
-        board.select("payload_id", "received", "accepted", "rejected").write.mode(
-            "overwrite"
-        ).parquet(board_path)
+        C.receipts(elements).write.mode("overwrite").parquet(board_path)
     finally:
         elements.unpersist()
 
@@ -41,7 +40,7 @@ def store_requests(
 def gate_batch(
     spark: SparkSession, requests: DataFrame, paths: storage.LakePaths, run_id: str | None = None
 ) -> DataFrame:
-    """Store ``requests`` and return the scoreboard (payload_id, received, accepted, rejected).
+    """Store ``requests`` and return a receipt for each (see ``contract.receipts``).
 
     Running a ``run_id`` again replaces all that it stored, so a failed run can
     be repeated.  Without one the requests are always added.

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +21,18 @@ from pyspark.sql import functions as F
 from triplake import schema, session
 from triplake.operators import (
     anomaly,
+    connections,
     contract,
     forecast,
     gate_metrics,
     metrics,
     quality,
     rules,
+    updates,
 )
 from triplake.plans import gate, load
 from triplake.plans.view import SilverView, bind_frame
-from triplake.sources import fs, storage
+from triplake.sources import catalog, fs, storage
 from triplake.sources.tables import read_bronze_table, read_silver_table, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -162,6 +165,14 @@ def delay_percentiles(spark, data_dir):
     return metrics.delay_percentiles(_silver(spark, data_dir))
 
 
+def route_duration_drift(spark, data_dir):
+    return metrics.route_duration_drift(_silver(spark, data_dir))
+
+
+def missed_connections(spark, data_dir, min_transfer: int = 5, max_transfer: int = 30):
+    return connections.missed_connections(_silver(spark, data_dir), min_transfer, max_transfer)
+
+
 def sample_trips(spark, data_dir, fraction: float = 0.01, seed: int = 42):
     return metrics.sample_trips(_silver(spark, data_dir), fraction, seed)
 
@@ -240,6 +251,21 @@ def upsert_newest(spark, data_dir):
     return _merge_job(spark, data_dir, "newest")
 
 
+def silver_merge_in_place(spark, data_dir, table: str | None = None):
+    """Merge the latest Bronze updates into a catalog table; what changed on each date.
+
+    ``table`` is a Silver table to update; without one, a new table starts from silver_trips.
+    """
+    bronze = _bronze(spark, data_dir)
+    if table is None:
+        table = f"silver_trips_{uuid.uuid4().hex[:12]}"
+        catalog.create_silver(spark, table)
+        catalog.replace_dates(read_silver_table(spark, data_dir), table)
+    load_time = merge_load_time(spark.table(table))
+    source = quality.latest_from_bronze(bronze, schema.DEFAULT_THRESHOLD_MIN, load_time)
+    return catalog.merge_in_place(spark, table, source, session.new_work_dir(spark, "merge"))
+
+
 def bronze_roundtrip(spark, data_dir):
     """Append Bronze to an empty location by ingest day and read it back."""
     bronze = _bronze(spark, data_dir)
@@ -346,6 +372,28 @@ def heavy_hitter_stations(spark, data_dir, share: float = 0.05):
     return quality.heavy_hitter_stations(_valid(spark, data_dir), share)
 
 
+def station_dwell_times(spark, data_dir):
+    return updates.station_dwell_times(_valid(spark, data_dir))
+
+
+def _valid_with_delay(spark, data_dir, *keep: str) -> DataFrame:
+    return rules.delay_rule(
+        _valid(spark, data_dir), schema.DEFAULT_THRESHOLD_MIN, DEFAULT_LOAD_TIME, keep
+    )
+
+
+def late_data_restatement(spark, data_dir, horizons: tuple[int, ...] = updates.DEFAULT_HORIZONS):
+    return updates.late_data_restatement(_valid_with_delay(spark, data_dir, "ingest_date"), horizons)
+
+
+def trip_status_history(spark, data_dir):
+    """The status periods of every trip, written as a table and read back."""
+    periods = updates.trip_status_history(_valid_with_delay(spark, data_dir))
+    path = _lake(spark, "history").status_history
+    periods.write.mode("overwrite").parquet(path)
+    return spark.read.schema(periods.schema).parquet(path)
+
+
 def trip_event_history(spark, data_dir):
     return quality.trip_event_history(rules.usable_parsed(_bronze(spark, data_dir)))
 
@@ -432,21 +480,36 @@ def operator_default_share(spark, data_dir):
     return gate_metrics.operator_default_share(_requests(spark, data_dir))
 
 
-def telemetry_latency(spark, data_dir):
-    requests = _requests(spark, data_dir)
-    judged = contract.judged_elements(requests)
-    accepted = judged.filter(F.col("verdict") == "accepted").select(
+def _accepted_times(spark, data_dir) -> DataFrame:
+    judged = contract.judged_elements(_requests(spark, data_dir))
+    return judged.filter(F.col("verdict") == "accepted").select(
         "source", "received_at", contract.instant("event_timestamp").alias("event_timestamp")
     )
-    return gate_metrics.telemetry_latency(accepted)
 
 
-def ingest_gate_batch(spark, data_dir):
-    """Run the gate over ingest_requests into fresh Bronze and dead-letter stores."""
+def telemetry_latency(spark, data_dir):
+    return gate_metrics.telemetry_latency(_accepted_times(spark, data_dir))
+
+
+def gate_latency_by_hour(spark, data_dir):
+    return gate_metrics.gate_latency_by_hour(_accepted_times(spark, data_dir))
+
+
+def feed_funnel(spark, data_dir):
+    return gate_metrics.feed_funnel(_requests(spark, data_dir))
+
+
+def ingest_receipt(spark, data_dir):
+    """Run the gate over ingest_requests; per request the keys of its stored records."""
     requests = _requests(spark, data_dir)
     return gate.gate_batch(spark, requests, _lake(spark, "gate"))
 
 
+def ingest_gate_batch(spark, data_dir):
+    """Run the gate over ingest_requests into fresh Bronze and dead-letter stores."""
+    return ingest_receipt(spark, data_dir).select("payload_id", "received", "accepted", "rejected")
+
+
 def payloads_to_kpis(
     spark,
     data_dir,

@@ -58,11 +58,19 @@ class LakePaths:
     def silver(self) -> str:
         return f"{self.root}/silver/train_trips"
 
+    @property
+    def status_history(self) -> str:
+        return f"{self.root}/silver/trip_status_history"
+
     @property
     def state(self) -> str:
         return f"{self.root}/state"
 
 
+# Key under which the gate stored an event.  Readers of Bronze don't see it.
+RECORD_KEY = "record_key"
+
+
 def _load_path(path: str, load_id: str | None) -> str:
     return f"{path}/load={load_id or uuid.uuid4().hex}"
 
@@ -78,8 +86,8 @@ def instant_to_iso(ts) -> F.Column:
 
 
 def to_bronze_rows(events: DataFrame) -> DataFrame:
-    """Events (times as instants or text) in the stored Bronze layout."""
-    cols = []
+    """Events (times as instants or text) in the stored Bronze layout, with their key if any."""
+    cols = [F.col(c) for c in events.columns if c == RECORD_KEY]
     for f in schema.BRONZE_SCHEMA:
         c = F.col(f.name)
         if f.name in schema.TIME_FIELDS and isinstance(events.schema[f.name].dataType, T.TimestampType):
@@ -166,6 +174,21 @@ def read_dlq(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def find_record(spark: SparkSession, paths: LakePaths, key: str) -> DataFrame:
+    """The event or envelope stored under a key from a receipt; only its day is read.
+
+    An event keeps its key as ``record_key`` and an envelope as ``dlq_key``.
+    """
+    folder, day, _ = key.split("/", 2)
+    if folder == "train_events":
+        stored = T.StructType([T.StructField(RECORD_KEY, T.StringType()), *schema.BRONZE_SCHEMA])
+        rows, column = spark.read.schema(stored).json(paths.bronze), RECORD_KEY
+    else:
+        rows, column = read_dlq(spark, paths.schema_dlq), "dlq_key"
+    on_day = F.col("ingest_date") == F.lit(day.removeprefix("ingest_date=")).cast("date")
+    return rows.where(on_day & (F.col(column) == key))
+
+
 def write_rows_json(rows: DataFrame, path: str) -> None:
     """Write rows as JSON lines, replacing what an earlier run left at ``path``."""
     rows.write.mode("overwrite").json(path)
