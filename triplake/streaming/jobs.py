@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from triplake import schema, session
 from triplake.sources import storage
 from triplake.sources.tables import read_bronze_table, read_silver_table, read_table
+from triplake.streaming import changes
 from triplake.streaming import gate as sgate
 from triplake.streaming import silver as ssilver
 from triplake.streaming.sources import latest_batch, read_stream, received_schema, stage_as_files
@@ -102,3 +103,16 @@ def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that ended DELAYED after the stream and were not DELAYED at the start."""
     paths, store = _silver_stream(spark, data_dir, "alerts-stream")
     return ssilver.standing_alerts(spark, paths, store.read())
+
+
+def trip_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the feed of changed trips last said of each, after streaming all of Bronze."""
+    session.prepare(spark)
+    silver = read_silver_table(spark, data_dir)
+
+    def start(stream, paths, checkpoint):
+        return changes.start_change_feed(stream, silver, paths, checkpoint)
+
+    bronze = read_bronze_table(spark, data_dir)
+    paths = _two_phase(spark, bronze, "ingest_date", start, "change-feed", schema.BRONZE_SCHEMA)
+    return changes.net_changes(changes.published_changes(spark, paths), silver)
