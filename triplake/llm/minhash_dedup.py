@@ -17,10 +17,12 @@ linked ones form groups.
   addition to the centre's set, or a MinHash value of what they lack of it, are
   compared with the one among them that differs least.  Classes that are linked
   with the centre are in one group already and aren't compared again.
-* Where the classes of an entry are in several groups after that, as with texts
-  put together from the same passages, those outside its largest group are
-  compared with all classes of the other groups whose fingerprints
-  of one bit for each of 256 MinHash values are close.
+* Texts put together from the same passages share entries and aren't near each
+  other, and some of them may still lack a link.  So all classes meet once more,
+  in tables whose keys take eight MinHash values and hold little but near
+  duplicates.  Where an entry has classes of several groups, those outside the
+  largest group are compared with the others, in blocks, by fingerprints of one
+  bit for each of 256 MinHash values.  Only close pairs come out of that.
 
 Candidates come from sketches; every link is confirmed on the full sets.
 """
@@ -52,6 +54,9 @@ _MULTIPLY = _rng.integers(0, 1 << 63, 2 * SKETCHES * VALUES, dtype=np.uint64) *
 _ADD = _rng.integers(0, 1 << 63, 2 * SKETCHES * VALUES, dtype=np.uint64)
 
 BITS = 256  # in a fingerprint, one for each of so many MinHash values
+BAND_VALUES = 8  # of these in a key of the last tables
+BLOCK = 8_192  # classes of one entry that meet in one place
+PART_ROWS = 100_000
 _BIT_MULTIPLY = _rng.integers(0, 1 << 63, BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BIT_ADD = _rng.integers(0, 1 << 63, BITS, dtype=np.uint64)
 
@@ -90,15 +95,17 @@ def _sketches(sets: list[np.ndarray]) -> np.ndarray:
     return sketches.view(np.int64)
 
 
-def _fingerprints(sets: list[np.ndarray]) -> np.ndarray:
-    """BITS bits for each set, as numbers of 64; no set may be empty."""
+def _fingerprints(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """BITS bits for each set, as numbers of 64, and its keys; no set may be empty."""
     together = np.concatenate(sets)
     bounds = np.cumsum([0, *map(len, sets[:-1])])
     bits = np.zeros((len(sets), BITS // 64), np.uint64)
+    bands = np.zeros((len(sets), BITS // BAND_VALUES), np.uint64)
     for i, (times, plus) in enumerate(zip(_BIT_MULTIPLY, _BIT_ADD, strict=True)):
-        least = np.minimum.reduceat(together * times + plus, bounds)
-        bits[:, i // 64] |= (words.mix(least) & np.uint64(1)) << np.uint64(i % 64)
-    return bits.view(np.int64)
+        least = words.mix(np.minimum.reduceat(together * times + plus, bounds))
+        bits[:, i // 64] |= (least & np.uint64(1)) << np.uint64(i % 64)
+        bands[:, i // BAND_VALUES] = words.mix(bands[:, i // BAND_VALUES] + least + np.uint64(i))
+    return bits.view(np.int64), bands.view(np.int64)
 
 
 def _sketch_texts(shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -136,9 +143,9 @@ def _texts_to_sets(shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                     [
                         batch["class"].slice(low, len(texts)),
                         pa.array([s.tobytes() for s in sets], pa.binary()),
-                        pa.array(list(_fingerprints(sets)), pa.list_(pa.int64())),
+                        *(pa.array(list(x), pa.list_(pa.int64())) for x in _fingerprints(sets)),
                     ],
-                    names=["class", "members", "bits"],
+                    names=["class", "members", "bits", "bands"],
                 )
 
     return run
@@ -219,14 +226,46 @@ def _with_centres(work: Workspace, entries: DataFrame) -> DataFrame:
     )
 
 
-def _across_groups(
-    work: Workspace, entries: DataFrame, sets: DataFrame, links: DataFrame, percent: int
-) -> DataFrame:
-    """Pairs that share a table entry and aren't in one group by ``links``.
+def _close_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Compare the fingerprints of rows that seek with those of the others in their place.
 
     Pairs whose sizes or fingerprints are too different are left out.  Of the pairs
     that overlap by ``percent``, about one in a million has such fingerprints.
     """
+    # Half of the MinHash values that differ have different bits.
+    share = max(0, 100 - percent) / 200
+    most = BITS * share + 5 * (BITS * share * (1 - share)) ** 0.5
+
+    def find(table: pa.Table) -> pa.Table:
+        place, size = table["place"].to_numpy(), table["n_bytes"].to_numpy().astype(np.int64)
+        root = table["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64)
+        bits = bits.reshape(-1, BITS // 64)
+        seeks = table["seeks"].to_numpy()
+        order = np.lexsort((seeks, place))
+        edges = np.flatnonzero(np.diff(place[order])) + 1
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for rows in np.split(order, edges):
+            first = np.searchsorted(seeks[rows], True)
+            others, seeking = rows[:first], rows[first:]
+            step = max(1, (1 << 20) // max(1, len(others)))
+            for low in range(0, len(seeking), step):
+                a = seeking[low : low + step, None]
+                fits = 100 * np.minimum(size[a], size[others]) >= percent * np.maximum(
+                    size[a], size[others]
+                )
+                i, j = np.nonzero(fits & (root[a] != root[others]))
+                i, j = a[i, 0], others[j]
+                close = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1) <= most
+                found.append((i[close], j[close]))
+        a, b = (pa.array(np.concatenate(side)) for side in zip(*found, strict=True))
+        return pa.Table.from_arrays([table["class"].take(a), table["class"].take(b)], names=["a", "b"])
+
+    return find
+
+
+def _across_groups(work: Workspace, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Close pairs that share a key of eight MinHash values and aren't in one group by ``links``."""
     roots = connected(work, links)
     grouped = work.keep(
         sets.join(roots, F.col("class") == F.col("node"), "left").select(
@@ -234,41 +273,41 @@ def _across_groups(
             F.coalesce("root", "class").alias("root"),
             F.octet_length("members").alias("n_bytes"),
             "bits",
+            "bands",
         )
     )
-    members = entries.select("class", "key").join(grouped, "class")
-    largest = work.keep(
-        members.groupBy("key", "root")
+    keys = grouped.select("class", "root", F.posexplode("bands").alias("i", "band"))
+    keys = keys.select("class", "root", F.xxhash64("i", "band").alias("key"))
+    n = F.col("n")
+    divided = work.keep(
+        keys.groupBy("key", "root")
         .agg(F.count("*").alias("n"))
         .groupBy("key")
-        .agg(F.max(F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"))
+        .agg(F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("groups"))
         .where("groups > 1")
-        .select("key", F.col("largest.root").alias("largest"))
-    )
-    divided = work.keep(members.join(largest, "key"))
-    outside = divided.where("root != largest").select(
-        "key",
-        F.col("class").alias("a"),
-        F.col("root").alias("root_a"),
-        F.col("n_bytes").alias("n"),
-        F.col("bits").alias("own"),
-    )
-    size = F.col("n_bytes")
-    fits = 100 * F.least("n", size) >= percent * F.greatest("n", size)
-    # A pair outside the largest group would come from both sides.
-    once = (F.col("root") == F.col("largest")) | (F.col("a") < F.col("class"))
-    differing = sum(
-        F.bit_count(F.col("own")[i].bitwiseXOR(F.col("bits")[i])) for i in range(BITS // 64)
-    )
-    # Half of the MinHash values that differ have different bits.
-    share = max(0, 100 - percent) / 200
-    most = BITS * share + 5 * (BITS * share * (1 - share)) ** 0.5
-    return (
-        outside.join(divided, "key")
-        .where((F.col("root_a") != F.col("root")) & once & fits & (differing <= most))
-        .select("a", F.col("class").alias("b"))
-        .distinct()
+        .select(
+            "key",
+            F.col("largest.root").alias("largest"),
+            F.ceil(n / BLOCK).alias("blocks"),
+            F.ceil((n - F.col("largest.n")) / BLOCK).alias("seeking_blocks"),
+        )
     )
+    members = work.keep(keys.join(divided, "key")).join(grouped.drop("root", "bands"), "class")
+
+    def dealt(rows: DataFrame, seeks: bool) -> DataFrame:
+        """Each row in a block of its own side, once for every block of the other side."""
+        own, other = ("seeking_blocks", "blocks") if seeks else ("blocks", "seeking_blocks")
+        block = F.pmod(F.xxhash64("class"), own)
+        each = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        pair = ["mine", "theirs"] if seeks else ["theirs", "mine"]
+        return rows.select("*", block.alias("mine"), each.alias("theirs")).select(
+            "class", "root", "n_bytes", "bits", F.lit(seeks).alias("seeks"), F.xxhash64("key", *pair).alias("place")
+        )
+
+    both = work.keep(dealt(members.where("root != largest"), True).union(dealt(members, False)))
+    part = F.pmod("place", F.lit(both.count() // PART_ROWS + 1))
+    pairs = both.groupBy(part.alias("part")).applyInArrow(_close_pairs(percent), "a binary, b binary")
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def _confirm(work: Workspace, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -297,9 +336,12 @@ def _links(work: Workspace, documents: DataFrame, classes: DataFrame, percent: i
             F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("digest")),
         )
         .select("class", "text")
-        .mapInArrow(_texts_to_sets(shingle), "class binary, members binary, bits array<bigint>")
+        .mapInArrow(
+            _texts_to_sets(shingle),
+            "class binary, members binary, bits array<bigint>, bands array<bigint>",
+        )
         .groupBy("class")
-        .agg(F.first("members").alias("members"), F.first("bits").alias("bits"))
+        .agg(*(F.first(c).alias(c) for c in ("members", "bits", "bands")))
     )
     first = _confirm(work, pairs, sets, percent)
     differing = first.select("a", "b", "linked", "changed", F.explode("differences").alias("at"))
@@ -323,7 +365,7 @@ def _links(work: Workspace, documents: DataFrame, classes: DataFrame, percent: i
     )
     second = _confirm(work, work.keep(more), sets, percent)
     links = first.union(second).where("linked").select("a", "b")
-    rest = work.keep(_across_groups(work, entries, sets, links, percent))
+    rest = work.keep(_across_groups(work, sets, links, percent))
     third = _confirm(work, rest, sets, percent)
     return links.union(third.where("linked").select("a", "b"))
 
