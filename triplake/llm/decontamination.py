@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.llm import words
@@ -181,6 +181,15 @@ def find_passages(
     return found
 
 
+def hit_words() -> Column:
+    """How many words of a row of :func:`find_passages` lie in passages."""
+    return F.aggregate(
+        F.transform("hit_spans", lambda x, i: F.when(i % 2 == 0, -x).otherwise(x)),
+        F.lit(0).cast("long"),
+        lambda total, x: total + x,
+    )
+
+
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """How much of each document lies in benchmark passages.
 
@@ -189,15 +198,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     and joined by commas) and contaminated.
     """
     found = find_passages(documents.select("doc_id", "text"), benchmark)
-    n_hit = F.aggregate(
-        F.transform("hit_spans", lambda x, i: F.when(i % 2 == 0, -x).otherwise(x)),
-        F.lit(0).cast("long"),
-        lambda total, x: total + x,
-    )
     return found.select(
         "doc_id",
         "n_words",
-        n_hit.alias("n_hit"),
+        hit_words().alias("n_hit"),
         F.size("hit_items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "hit_items").cast("binary"), 256).alias("items_sha256"),
         (F.size("hit_spans") > 0).alias("contaminated"),
