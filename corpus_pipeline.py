@@ -16,6 +16,8 @@ from triplake.llm import decontamination, line_dedup, minhash_dedup, packing, to
 from triplake.llm.tables import Workspace
 from triplake.session import prepare
 
+# A document that keeps less than this of its text after line removal is a copy.
+LEAST_LEFT = 0.2
 TOKENIZER = "byte_bpe_50k.json"  # in the folder that TOKENIZER_DIR names
 
 
@@ -37,12 +39,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without repeated lines; those of which nothing is left go.
+    """Documents without repeated lines; those of which little is left go.
 
-    The column n_chars, where there is one, follows the text.
+    Earlier lines have nearly all of such a text, and what remains are single short
+    lines that nobody would want to train on.  The column n_chars, where there is
+    one, follows the text.
     """
     clean = line_dedup.drop_repeated_lines(_wrapped(docs))
-    clean = clean.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    left = F.length(F.trim("text")) > LEAST_LEFT * F.length("record.text")
+    clean = clean.where((F.col("n_removed") == 0) | left)
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
@@ -79,7 +84,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without ten consecutive words of a benchmark item."""
+    """The documents without passages of benchmark items.
+
+    A passage has ten consecutive words.  Shorter items are phrases that any text may
+    use; a document goes for them if they make up half of its words.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = decontamination.find_passages(_wrapped(docs), benchmark)
     edges = F.col("hit_spans")
@@ -87,7 +96,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
         F.sequence(F.lit(0), F.greatest(F.size(edges) - 2, F.lit(0)), F.lit(2)),
         lambda i: F.get(edges, i + 1) - F.get(edges, i) >= decontamination.WINDOW_WORDS,
     )
-    return found.where((F.size(edges) == 0) | ~long).select("record.*")
+    most = 2 * decontamination.hit_words() >= F.col("n_words")
+    return found.where((F.size(edges) == 0) | ~(long | most)).select("record.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
