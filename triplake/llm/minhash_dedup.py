@@ -55,8 +55,7 @@ _ADD = _rng.integers(0, 1 << 63, 2 * SKETCHES * VALUES, dtype=np.uint64)
 
 BITS = 256  # in a fingerprint, one for each of so many MinHash values
 BAND_VALUES = 8  # of these in a key of the last tables
-BLOCK = 8_192  # classes of one entry that meet in one place
-PART_ROWS = 100_000
+BLOCK_BYTES = 8 << 20  # of the sets that meet in one place, from either side
 _BIT_MULTIPLY = _rng.integers(0, 1 << 63, BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BIT_ADD = _rng.integers(0, 1 << 63, BITS, dtype=np.uint64)
 
@@ -226,88 +225,104 @@ def _with_centres(work: Workspace, entries: DataFrame) -> DataFrame:
     )
 
 
-def _close_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Compare the fingerprints of rows that seek with those of the others in their place.
+def _overlap(one: np.ndarray, other: np.ndarray) -> int:
+    """How many values two sorted sets share."""
+    at = np.minimum(np.searchsorted(other, one), len(other) - 1)
+    return int(np.count_nonzero(other[at] == one))
 
-    Pairs whose sizes or fingerprints are too different are left out.  Of the pairs
-    that overlap by ``percent``, about one in a million has such fingerprints.
+
+def _first_links(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Compare the rows that seek with the others in their place, until one is near enough.
+
+    Full sets are only compared if sizes and fingerprints allow it.  Of the pairs that
+    overlap by ``percent``, about one in a million has fingerprints that don't.
     """
     # Half of the MinHash values that differ have different bits.
     share = max(0, 100 - percent) / 200
     most = BITS * share + 5 * (BITS * share * (1 - share)) ** 0.5
 
     def find(table: pa.Table) -> pa.Table:
-        place, size = table["place"].to_numpy(), table["n_bytes"].to_numpy().astype(np.int64)
-        root = table["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        place, seeks = table["place"].to_numpy(), table["seeks"].to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["members"]]
+        size = np.fromiter(map(len, sets), np.int64, len(sets))
         bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64)
         bits = bits.reshape(-1, BITS // 64)
-        seeks = table["seeks"].to_numpy()
         order = np.lexsort((seeks, place))
-        edges = np.flatnonzero(np.diff(place[order])) + 1
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        for rows in np.split(order, edges):
+        links = []
+        for rows in np.split(order, np.flatnonzero(np.diff(place[order])) + 1):
             first = np.searchsorted(seeks[rows], True)
-            others, seeking = rows[:first], rows[first:]
-            step = max(1, (1 << 20) // max(1, len(others)))
-            for low in range(0, len(seeking), step):
-                a = seeking[low : low + step, None]
-                fits = 100 * np.minimum(size[a], size[others]) >= percent * np.maximum(
-                    size[a], size[others]
-                )
-                i, j = np.nonzero(fits & (root[a] != root[others]))
-                i, j = a[i, 0], others[j]
-                close = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1) <= most
-                found.append((i[close], j[close]))
-        a, b = (pa.array(np.concatenate(side)) for side in zip(*found, strict=True))
-        return pa.Table.from_arrays([table["class"].take(a), table["class"].take(b)], names=["a", "b"])
+            others = rows[:first]
+            for a in rows[first:]:
+                fits = 100 * np.minimum(size[a], size[others]) >= percent * np.maximum(size[a], size[others])
+                differing = np.bitwise_count(bits[others] ^ bits[a]).sum(axis=1)
+                close = np.flatnonzero(fits & (differing <= most))
+                for b in others[close[np.argsort(differing[close])]]:
+                    common = _overlap(sets[a], sets[b])
+                    if 100 * common >= percent * (size[a] + size[b] - common):
+                        links.append((a, b))
+                        break
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        found = [table["class"].take(pa.array(side)) for side in (a, b)]
+        return pa.Table.from_arrays(found, names=["a", "b"])
 
     return find
 
 
 def _across_groups(work: Workspace, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Close pairs that share a key of eight MinHash values and aren't in one group by ``links``."""
+    """Links between groups of ``links`` whose classes share a key of eight MinHash values.
+
+    A class is compared with the members of each such group, in blocks of bounded size.
+    One link joins two groups, so no more than one comes out of a block for each class.
+    """
     roots = connected(work, links)
     grouped = work.keep(
         sets.join(roots, F.col("class") == F.col("node"), "left").select(
-            "class",
-            F.coalesce("root", "class").alias("root"),
-            F.octet_length("members").alias("n_bytes"),
-            "bits",
-            "bands",
+            "class", F.coalesce("root", "class").alias("root"), "members", "bits", "bands"
         )
     )
     keys = grouped.select("class", "root", F.posexplode("bands").alias("i", "band"))
     keys = keys.select("class", "root", F.xxhash64("i", "band").alias("key"))
-    n = F.col("n")
+    present = work.keep(keys.groupBy("key", "root").agg(F.count("*").alias("n")))
     divided = work.keep(
-        keys.groupBy("key", "root")
-        .agg(F.count("*").alias("n"))
-        .groupBy("key")
-        .agg(F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("groups"))
+        present.groupBy("key")
+        .agg(F.max(F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"))
         .where("groups > 1")
-        .select(
-            "key",
-            F.col("largest.root").alias("largest"),
-            F.ceil(n / BLOCK).alias("blocks"),
-            F.ceil((n - F.col("largest.n")) / BLOCK).alias("seeking_blocks"),
-        )
+        .select("key", F.col("largest.root").alias("largest"))
     )
-    members = work.keep(keys.join(divided, "key")).join(grouped.drop("root", "bands"), "class")
+    targets = present.join(divided, "key").select("key", "largest", F.col("root").alias("target"))
+    # Of two groups the one that isn't the largest of the key seeks the other.
+    seeking = work.keep(
+        keys.join(targets, "key")
+        .where("root != largest and root != target and (target = largest or root < target)")
+        .select("class", "target")
+        .distinct()
+    )
+    rows = grouped.select("class", "members", "bits")
+    seekers = seeking.join(rows, "class")
+    wanted = seeking.select("target").distinct()
+    members = grouped.join(wanted, F.col("root") == F.col("target")).select("class", "target", "members", "bits")
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        size = F.sum(F.octet_length("members")) / BLOCK_BYTES
+        return side.groupBy("target").agg(F.ceil(size).alias(name))
+
+    counts = work.keep(blocks(seekers, "seeking").join(blocks(members, "sought"), "target"))
 
-    def dealt(rows: DataFrame, seeks: bool) -> DataFrame:
+    def dealt(side: DataFrame, seeks: bool) -> DataFrame:
         """Each row in a block of its own side, once for every block of the other side."""
-        own, other = ("seeking_blocks", "blocks") if seeks else ("blocks", "seeking_blocks")
-        block = F.pmod(F.xxhash64("class"), own)
-        each = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        own, other = ("seeking", "sought") if seeks else ("sought", "seeking")
+        each = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias("theirs")
+        placed = side.join(counts, "target").select("*", F.pmod(F.xxhash64("class"), own).alias("mine"), each)
         pair = ["mine", "theirs"] if seeks else ["theirs", "mine"]
-        return rows.select("*", block.alias("mine"), each.alias("theirs")).select(
-            "class", "root", "n_bytes", "bits", F.lit(seeks).alias("seeks"), F.xxhash64("key", *pair).alias("place")
-        )
+        place = F.xxhash64("target", *pair).alias("place")
+        return placed.select("class", "members", "bits", F.lit(seeks).alias("seeks"), place)
 
-    both = work.keep(dealt(members.where("root != largest"), True).union(dealt(members, False)))
-    part = F.pmod("place", F.lit(both.count() // PART_ROWS + 1))
-    pairs = both.groupBy(part.alias("part")).applyInArrow(_close_pairs(percent), "a binary, b binary")
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    both = work.keep(dealt(seekers, True).union(dealt(members, False)))
+    size = both.agg(F.sum(F.octet_length("members"))).first()[0] or 0
+    part = F.pmod("place", F.lit(size // BLOCK_BYTES + 1))
+    return work.keep(
+        both.groupBy(part.alias("part")).applyInArrow(_first_links(percent), "a binary, b binary")
+    )
 
 
 def _confirm(work: Workspace, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -365,9 +380,7 @@ def _links(work: Workspace, documents: DataFrame, classes: DataFrame, percent: i
     )
     second = _confirm(work, work.keep(more), sets, percent)
     links = first.union(second).where("linked").select("a", "b")
-    rest = work.keep(_across_groups(work, sets, links, percent))
-    third = _confirm(work, rest, sets, percent)
-    return links.union(third.where("linked").select("a", "b"))
+    return links.union(_across_groups(work, sets, links, percent))
 
 
 def near_duplicates(
