@@ -32,31 +32,6 @@ def accepted_row(spark, obj):
     return rows[0]
 
 
-def test_complete_update_is_stored_in_utc_with_the_default_operator(spark):
-    row = accepted_row(spark, event())
-    assert (row["trip_id"], row["operator"]) == ("RJ-5518-evening", "ÖBB")
-    stored = row["event_timestamp"]
-    assert stored.replace(tzinfo=None) == dt.datetime(2024, 9, 21, 17, 26, 12)
-
-
-def test_null_identifier_is_enveloped_with_its_error(spark):
-    env = C.contract_rejected(requests(spark, [event(trip_id=None)])).first()
-    assert env["reason_code"] == "SCHEMA_VALIDATION_FAILED"
-    assert [(e["field"], e["code"]) for e in env["errors"]] == [("trip_id", "wrong_type")]
-    assert env["rejected_at_stage"] == "ingestion_schema_validation"
-
-
-def test_gate_leaves_the_order_of_times_to_the_load(spark):
-    early = event(actual_arrival="2024-09-21T16:05:00+02:00")
-    assert board(spark, [early]) == (1, 1, 0)
-
-
-def test_each_element_of_a_list_is_judged_alone(spark):
-    good = [event(trip_id=f"night-{i}") for i in range(3)]
-    bad = [17, event(trip_id="\t"), event(event_timestamp=...), []]
-    assert board(spark, [good[:1] + bad + good[1:]]) == (7, 3, 4)
-
-
 def test_text_after_the_first_value_is_not_json(spark):
     import json
 

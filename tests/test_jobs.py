@@ -11,7 +11,8 @@ from triplake import schema, session
 from triplake.operators import gate_metrics
 from triplake.plans import jobs
 
-ON_TIME = "2024-09-21T19:15:00+02:00"
+LATE = {"scheduled_arrival": "2024-10-03T05:00:00Z", "actual_arrival": "2024-10-03T05:09:00Z"}
+ON_TIME = {"scheduled_arrival": "2024-10-03T05:00:00Z", "actual_arrival": "2024-10-03T05:00:00Z"}
 
 
 @pytest.fixture(scope="module")
@@ -20,9 +21,9 @@ def folder(spark, tmp_path_factory):
     session.prepare(spark)
     path = str(tmp_path_factory.mktemp("tables"))
     events = [
-        event(),
-        event(trip_id="T2", operator="ÖBB"),
-        event(trip_id="T3", operator="", actual_arrival=ON_TIME),
+        event(**LATE),
+        event(trip_id="T2", operator="ÖBB", **LATE),
+        event(trip_id="T3", operator="", **ON_TIME),
         event(trip_id=" "),
     ]
     requests(spark, [events, "nope"]).write.parquet(f"{path}/ingest_requests.parquet")

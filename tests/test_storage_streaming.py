@@ -76,7 +76,7 @@ def test_gate_batch_stores_exactly_accepted_and_rejected(spark, tmp_path):
     boardrows = gate.gate_batch(spark, req, paths).orderBy("payload_id").collect()
     assert [(r["received"], r["accepted"], r["rejected"]) for r in boardrows] == [(3, 2, 1), (0, 0, 0), (1, 0, 1)]
     bronze = storage.read_bronze(spark, paths.bronze)
-    assert sorted(r["trip_id"] for r in bronze.collect()) == ["RJ-5518-evening", "T2"]
+    assert sorted(r["trip_id"] for r in bronze.collect()) == ["T1", "T2"]
     dlq = storage.read_dlq(spark, paths.schema_dlq)
     assert sorted(r["reason"] for r in dlq.collect()) == ["MALFORMED_PAYLOAD", "SCHEMA_VALIDATION_FAILED"]
     # Bronze text reads back to the same instants
@@ -224,7 +224,7 @@ def test_lake_status_counts_records(spark, tmp_path):
     paths = storage.LakePaths(str(tmp_path / "lake"))
     empty = {r["layer"]: (r["records"], r["ready"]) for r in lake_status(spark, paths).collect()}
     assert empty == {"bronze": (0, False), "schema_dlq": (0, False), "temporal_dlq": (0, False), "silver": (None, False)}
-    req = requests(spark, [[event(), event(trip_id="T2", actual_arrival="2024-09-21T07:00:00+02:00"), 5]])
+    req = requests(spark, [[event(), event(trip_id="T2", actual_departure="2024-10-03", actual_arrival="2024-10-02"), 5]])
     gate.gate_batch(spark, req, paths)
     store = storage.SilverStore(spark, paths.silver)
     load.load(spark, storage.read_bronze(spark, paths.bronze), store, paths)
