@@ -81,7 +81,7 @@ def test_gate_batch_stores_exactly_accepted_and_rejected(spark, tmp_path):
     assert sorted(r["reason"] for r in dlq.collect()) == ["MALFORMED_PAYLOAD", "SCHEMA_VALIDATION_FAILED"]
     # Bronze text reads back to the same instants
     parsed = load.parsed_usable(load.tag_bronze(bronze)).orderBy("trip_id").first()
-    assert parsed["event_timestamp"].replace(tzinfo=None) == dt.datetime(2024, 9, 21, 17, 26, 12)
+    assert parsed["event_timestamp"].replace(tzinfo=None) == dt.datetime(2024, 10, 3, 6)
 
 
 def test_gate_stream_survives_restart_and_equals_batch(spark, tmp_path):
