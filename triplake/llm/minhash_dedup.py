@@ -21,8 +21,9 @@ linked ones form groups.
   other, and some of them may still lack a link.  So all classes meet once more,
   in tables whose keys take eight MinHash values and hold little but near
   duplicates.  Where an entry has classes of several groups, those outside the
-  largest group are compared with the others, in blocks, by fingerprints of one
-  bit for each of 256 MinHash values.  Only close pairs come out of that.
+  largest group are compared with that group and with each other, in blocks, by
+  fingerprints of one bit for each of 256 MinHash values and then by their full
+  sets.  Only links that join two groups come out of that.
 
 Candidates come from sketches; every link is confirmed on the full sets.
 """
@@ -34,7 +35,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.llm import words
@@ -231,97 +232,122 @@ def _overlap(one: np.ndarray, other: np.ndarray) -> int:
     return int(np.count_nonzero(other[at] == one))
 
 
-def _first_links(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Compare the rows that seek with the others in their place, until one is near enough.
+def _joining_links(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links that join the groups of the classes in each place.
 
-    Full sets are only compared if sizes and fingerprints allow it.  Of the pairs that
-    overlap by ``percent``, about one in a million has fingerprints that don't.
+    Rows of side 2 are compared with those of side 0, rows of side 1 with each other.
+    Classes of groups that a link has joined aren't compared again, so a place gives
+    fewer links than it has groups.  Full sets are only compared if sizes and
+    fingerprints allow it.  Of the pairs that overlap by ``percent``, about one in a
+    million has fingerprints that don't.
     """
     # Half of the MinHash values that differ have different bits.
     share = max(0, 100 - percent) / 200
     most = BITS * share + 5 * (BITS * share * (1 - share)) ** 0.5
 
     def find(table: pa.Table) -> pa.Table:
-        place, seeks = table["place"].to_numpy(), table["seeks"].to_numpy()
+        place, side = table["place"].to_numpy(), table["side"].to_numpy()
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["members"]]
-        size = np.fromiter(map(len, sets), np.int64, len(sets))
+        sizes = np.fromiter(map(len, sets), np.int64, len(sets))
         bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64)
         bits = bits.reshape(-1, BITS // 64)
-        order = np.lexsort((seeks, place))
+        roots = table["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        order = np.lexsort((side, place))
         links = []
         for rows in np.split(order, np.flatnonzero(np.diff(place[order])) + 1):
-            first = np.searchsorted(seeks[rows], True)
-            others = rows[:first]
-            for a in rows[first:]:
-                fits = 100 * np.minimum(size[a], size[others]) >= percent * np.maximum(size[a], size[others])
-                differing = np.bitwise_count(bits[others] ^ bits[a]).sum(axis=1)
-                close = np.flatnonzero(fits & (differing <= most))
-                for b in others[close[np.argsort(differing[close])]]:
-                    common = _overlap(sets[a], sets[b])
+            group, size, bit = roots[rows], sizes[rows], bits[rows]
+            first, last = np.searchsorted(side[rows], [1, 2])
+            for a in range(first, len(rows)):
+                n = min(a, last)
+                least, greatest = np.minimum(size[a], size[:n]), np.maximum(size[a], size[:n])
+                fits = (group[:n] != group[a]) & (100 * least >= percent * greatest)
+                others = np.flatnonzero(fits)
+                differing = np.bitwise_count(bit[others] ^ bit[a]).sum(axis=1)
+                near = np.argsort(differing)[: np.count_nonzero(differing <= most)]
+                for b in others[near]:
+                    if group[b] == group[a]:
+                        continue
+                    common = _overlap(sets[rows[a]], sets[rows[b]])
                     if 100 * common >= percent * (size[a] + size[b] - common):
-                        links.append((a, b))
-                        break
+                        links.append((rows[a], rows[b]))
+                        group[group == group[b]] = group[a]
         a, b = np.array(links, np.int64).reshape(-1, 2).T
-        found = [table["class"].take(pa.array(side)) for side in (a, b)]
+        found = [table["class"].take(pa.array(end)) for end in (a, b)]
         return pa.Table.from_arrays(found, names=["a", "b"])
 
     return find
 
 
+def _blocks(rows: DataFrame, place: str, name: str) -> DataFrame:
+    """Into how many blocks of bounded size the sets of each place go."""
+    return rows.groupBy(place).agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias(name))
+
+
+def _dealt(rows: DataFrame, place: str, own: str, other: str, side: Column) -> DataFrame:
+    """Each row in a block of ``own``, once for every block of ``other``."""
+    blocks = F.sequence(F.lit(0).cast("long"), F.col(other) - 1)
+    placed = rows.select("*", F.pmod(F.xxhash64("class"), own).alias("mine"), F.explode(blocks).alias("theirs"))
+    placed = placed.withColumn("side", side)
+    lower = F.when(F.col("side") == 2, F.col("theirs")).otherwise(F.col("mine"))
+    upper = F.when(F.col("side") == 2, F.col("mine")).otherwise(F.col("theirs"))
+    at = F.xxhash64(place, lower, upper).alias("place")
+    return placed.select("class", "root", "members", "bits", "bytes", "side", at)
+
+
 def _across_groups(work: Workspace, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Links between groups of ``links`` whose classes share a key of eight MinHash values.
 
-    A class is compared with the members of each such group, in blocks of bounded size.
-    One link joins two groups, so no more than one comes out of a block for each class.
+    Of the classes with one key, those outside its largest group are compared with all
+    of that group, and with each other.
     """
     roots = connected(work, links)
     grouped = work.keep(
         sets.join(roots, F.col("class") == F.col("node"), "left").select(
-            "class", F.coalesce("root", "class").alias("root"), "members", "bits", "bands"
+            "class",
+            F.coalesce("root", "class").alias("root"),
+            "members",
+            "bits",
+            "bands",
+            F.octet_length("members").cast("long").alias("bytes"),
         )
     )
-    keys = grouped.select("class", "root", F.posexplode("bands").alias("i", "band"))
-    keys = keys.select("class", "root", F.xxhash64("i", "band").alias("key"))
+    keys = grouped.select("class", "root", "bytes", F.posexplode("bands").alias("i", "band"))
+    keys = keys.select("class", "root", "bytes", F.xxhash64("i", "band").alias("key"))
     present = work.keep(keys.groupBy("key", "root").agg(F.count("*").alias("n")))
     divided = work.keep(
         present.groupBy("key")
         .agg(F.max(F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"))
         .where("groups > 1")
-        .select("key", F.col("largest.root").alias("largest"))
-    )
-    targets = present.join(divided, "key").select("key", "largest", F.col("root").alias("target"))
-    # Of two groups the one that isn't the largest of the key seeks the other.
-    seeking = work.keep(
-        keys.join(targets, "key")
-        .where("root != largest and root != target and (target = largest or root < target)")
-        .select("class", "target")
-        .distinct()
+        .select("key", "groups", F.col("largest.root").alias("largest"))
     )
-    rows = grouped.select("class", "members", "bits")
+    outside = work.keep(keys.join(divided, "key").where("root != largest"))
+    rows = grouped.select("class", "root", "members", "bits", "bytes")
+
+    seeking = outside.select("class", F.col("largest").alias("target")).distinct()
     seekers = seeking.join(rows, "class")
     wanted = seeking.select("target").distinct()
-    members = grouped.join(wanted, F.col("root") == F.col("target")).select("class", "target", "members", "bits")
-
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        size = F.sum(F.octet_length("members")) / BLOCK_BYTES
-        return side.groupBy("target").agg(F.ceil(size).alias(name))
-
-    counts = work.keep(blocks(seekers, "seeking").join(blocks(members, "sought"), "target"))
-
-    def dealt(side: DataFrame, seeks: bool) -> DataFrame:
-        """Each row in a block of its own side, once for every block of the other side."""
-        own, other = ("seeking", "sought") if seeks else ("sought", "seeking")
-        each = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias("theirs")
-        placed = side.join(counts, "target").select("*", F.pmod(F.xxhash64("class"), own).alias("mine"), each)
-        pair = ["mine", "theirs"] if seeks else ["theirs", "mine"]
-        place = F.xxhash64("target", *pair).alias("place")
-        return placed.select("class", "members", "bits", F.lit(seeks).alias("seeks"), place)
+    members = rows.join(wanted, F.col("root") == F.col("target"))
+    counts = work.keep(
+        _blocks(seekers, "target", "seeking").join(_blocks(members, "target", "sought"), "target")
+    )
+    with_largest = _dealt(
+        seekers.join(counts, "target"), "target", "seeking", "sought", F.lit(2)
+    ).union(_dealt(members.join(counts, "target"), "target", "sought", "seeking", F.lit(0)))
+
+    several = outside.where("groups > 2").select("class", "key", "bytes")
+    blocks = work.keep(_blocks(several, "key", "blocks"))
+    # Two blocks of a key meet once, and each meets itself.
+    order = F.when(F.col("mine") < F.col("theirs"), 0).when(F.col("mine") > F.col("theirs"), 2)
+    with_others = _dealt(
+        several.select("class", "key").join(blocks, "key").join(rows, "class"),
+        "key", "blocks", "blocks", order.otherwise(1),
+    )
 
-    both = work.keep(dealt(seekers, True).union(dealt(members, False)))
-    size = both.agg(F.sum(F.octet_length("members"))).first()[0] or 0
+    both = with_largest.union(with_others)
+    size = both.agg(F.sum("bytes")).first()[0] or 0
     part = F.pmod("place", F.lit(size // BLOCK_BYTES + 1))
     return work.keep(
-        both.groupBy(part.alias("part")).applyInArrow(_first_links(percent), "a binary, b binary")
+        both.groupBy(part.alias("part")).applyInArrow(_joining_links(percent), "a binary, b binary")
     )
 
 
