@@ -1,13 +1,14 @@
 """Toxic documents by a weighted finite-state grammar of abusive clauses.
 
-A few small transducers read the words of a clause and mark what comes after:
-one marks words behind a target ("you", "this"), one those behind a negation, one
-those behind reported speech.  Composed, they are one machine that tells for each
-insult or threat in which setting it stands.  Its weight then depends on the word
-and the setting, and a document is scored by the sum over its clauses.
-
-The words of the closed classes are given.  Insults are learned: word stems that
-labelled toxic texts have and others don't.  So are the weights of the settings.
+A clause is matched by an insult, or by a threat that is aimed at someone.  Small
+transducers read the clause and change the weight of what matched: a target on
+either side ("you", "this") raises it; a negation or reported speech in front lowers
+it.  A document is scored by the sum over its matched clauses, so a word of a
+closed class counts for nothing alone.
+
+The words of the closed classes and what they do to a weight are given.  Insults are
+learned: word stems that labelled toxic texts have and others don't.  So is the sum
+from which a document is toxic.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -58,39 +58,35 @@ _EDGE = b".,;:!?\"'()[]{}<>|*#-_"
 
 
 class Transducer(NamedTuple):
-    """Marks all words between one of the classes in ``on`` and one in ``off``."""
+    """Changes the weight of insults and threats in clauses with a word of the class ``on``."""
 
     on: int
-    off: int
+    factor: float
+    either_side: bool = False  # else only of those that follow the word
 
 
-GRAMMAR = (
-    Transducer(on=_TARGET, off=_END),
-    Transducer(on=_NEGATION, off=_END),
-    Transducer(on=_REPORT, off=_END),
-)
-
+AIMED = Transducer(on=_TARGET, factor=2.0, either_side=True)
+GRAMMAR = (AIMED, Transducer(on=_NEGATION, factor=0.25), Transducer(on=_REPORT, factor=0.5))
+# The log odds of a threat; those of an insult are learned.
+THREAT_WEIGHT = 4.0
 
-def compose(machines: tuple[Transducer, ...]) -> dict[tuple[int, int], int]:
-    """One machine for all: from its state and the classes of a word to the next state.
 
-    A state has a bit for each machine that is marking words.
-    """
-    table = {}
-    for state, classes in product(range(1 << len(machines)), range(_WEIGHT)):
-        after = state
-        for bit, machine in enumerate(machines):
-            if classes & machine.on:
-                after |= 1 << bit
-            if classes & machine.off:
-                after &= ~(1 << bit)
-        table[state, classes] = after
-    return table
+def matched_weights(codes: np.ndarray, clause: np.ndarray) -> np.ndarray:
+    """The weight of each word by its clause; ``clause`` has the first word of each."""
+    sizes = np.diff(np.append(clause, len(codes)))
 
+    def marked(machine: Transducer) -> np.ndarray:
+        seen = np.append(0, np.cumsum((codes & machine.on) > 0))
+        before = np.repeat(seen[clause], sizes)
+        upto = np.repeat(seen[clause + sizes], sizes) if machine.either_side else seen[1:]
+        return upto > before
 
-_NEXT = compose(GRAMMAR)
-SETTINGS = 1 << len(GRAMMAR)
-FEATURES = 2 * SETTINGS  # insults in each setting, then threats
+    weights = (codes // _WEIGHT) / _SCALE
+    threats = (codes & _THREAT > 0) & marked(AIMED)
+    weights[threats] = np.maximum(weights[threats], THREAT_WEIGHT)
+    for machine in GRAMMAR:
+        weights[marked(machine)] *= machine.factor
+    return weights
 
 
 def stems(word: str) -> list[str]:
@@ -124,21 +120,20 @@ class Lexicon:
         return code | int(weight * _SCALE) * _WEIGHT
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """The weights of each text's insults and threats, by setting."""
+        """The weight of each text's matched clauses."""
         data, starts = words.text_bytes(texts)
-        result = np.zeros((len(texts), FEATURES))
+        result = np.zeros(len(texts))
         for low, high in words.windows(data, starts, words.SPACED):
             begin, end = words.word_spans(data, starts, words.SPACED, low, high)
             if not len(begin):
                 continue
             codes, _ = self._memory.values(data[low:high], begin, end)
             row = np.searchsorted(starts, begin + low, side="right") - 1
-            strong = np.unique(row[(codes >= _WEIGHT) | (codes & _THREAT > 0)])
-            bounds = np.searchsorted(row, [strong, strong + 1])
-            lines = np.zeros(len(begin), bool)
-            lines[:-1] = _line_break(data[low:high], end[:-1], begin[1:])
-            for i, a, b in zip(strong.tolist(), *bounds.tolist(), strict=True):
-                _read(codes[a:b], lines[a:b], result[i])
+            ends = (codes[:-1] & _END > 0) | (row[1:] != row[:-1])
+            ends |= _line_break(data[low:high], end[:-1], begin[1:])
+            clause = np.append(0, np.flatnonzero(ends) + 1)
+            weights = matched_weights(codes.astype(np.int64), clause)
+            result += np.bincount(row, weights=weights, minlength=len(texts))
         return result
 
 
@@ -148,28 +143,15 @@ def _line_break(part: np.ndarray, end: np.ndarray, begin: np.ndarray) -> np.ndar
     return breaks[begin] > breaks[end]
 
 
-def _read(codes: np.ndarray, line_ends: np.ndarray, totals: np.ndarray) -> None:
-    """Run the composed machine over the words of one text."""
-    codes = codes.astype(np.int64) | line_ends * _END
-    state = 0
-    for code in codes[codes > 0].tolist():
-        classes = code % _WEIGHT
-        if weight := code // _WEIGHT:
-            totals[state] += weight / _SCALE
-        if classes & _THREAT:
-            totals[SETTINGS + state] += 1.0
-        state = _NEXT[state, classes]
-
-
 class Model(NamedTuple):
-    """A lexicon of insulting stems and a logistic regression on its features."""
+    """A lexicon of insulting stems and a logistic regression on the weight of clauses."""
 
     weights: dict[str, float]
-    slopes: np.ndarray
+    slope: float
     base: float
 
     def score(self, features: np.ndarray) -> np.ndarray:
-        at = np.log1p(features) @ self.slopes + self.base
+        at = np.log1p(features) * self.slope + self.base
         return 1 / (1 + np.exp(-np.clip(at, -500, 500)))
 
 
@@ -220,7 +202,7 @@ def _learn_stems(rows: DataFrame, toxic: int, other: int) -> dict[str, float]:
     return {r["stem"]: r["weight"] for r in found.collect()}
 
 
-def _fit(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit(features: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Logistic regression with a small penalty, by Newton's method."""
     x = np.column_stack([np.log1p(features), np.ones(len(features))])
     penalty = np.full(x.shape[1], 0.1)
@@ -233,7 +215,7 @@ def _fit(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
         at -= step
         if np.abs(step).max() < 1e-6:
             break
-    return at[:-1], float(at[-1])
+    return float(at[0]), float(at[1])
 
 
 def _featured(weights: dict[str, float]):
@@ -243,7 +225,7 @@ def _featured(weights: dict[str, float]):
             for low, texts in slices(batch["text"]):
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(list(lexicon.features(texts)), pa.list_(pa.float64())),
+                        pa.array(lexicon.features(texts)),
                         batch["toxic"].slice(low, len(texts)),
                     ],
                     names=["features", "toxic"],
@@ -273,11 +255,10 @@ def learn(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
         F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)
     ).first()
     if not toxic or not other:
-        return Model({}, np.zeros(FEATURES), -10.0)
+        return Model({}, 0.0, -10.0)
     weights = _learn_stems(rows, toxic, other)
-    sample = rows.mapInArrow(_featured(weights), "features array<double>, toxic int").toArrow()
-    features = np.array(sample["features"].to_pylist()).reshape(-1, FEATURES)
-    return Model(weights, *_fit(features, sample["toxic"].to_numpy()))
+    sample = rows.mapInArrow(_featured(weights), "features double, toxic int").toArrow()
+    return Model(weights, *_fit(sample["features"].to_numpy(), sample["toxic"].to_numpy()))
 
 
 def score_texts(documents: DataFrame, model: Model) -> DataFrame:
