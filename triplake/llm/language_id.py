@@ -31,6 +31,7 @@ LOOKUPS = 3
 # the highest rate in any language.
 TYPICAL = 0.3
 UNKNOWN = "und"
+WINDOW_CHARS = 1 << 20
 
 _LETTERS = np.zeros(0x110000, np.uint32)
 
@@ -44,38 +45,41 @@ def _letters() -> np.ndarray:
     return _LETTERS
 
 
-def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Trigrams of all texts, the row of each, and whether a text has letters.
+def trigrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Trigrams, the row of each, and how many letters each text has, window by window.
 
-    Anything but letters counts as a gap, and each text begins and ends with one.
+    Anything but letters counts as a gap, and each text begins and ends with one.  A
+    window has WINDOW_CHARS trigrams at most, so memory doesn't follow the longest text.
     """
     plain = ["" if t is None else t for t in texts.to_pylist()]
-    joined = "\0".join(["", *plain, ""]).encode("utf-32-le", "replace")
-    points = _letters()[np.frombuffer(joined, np.uint32)].astype(np.uint64)
-    row = np.repeat(np.arange(len(plain)), np.fromiter(map(len, plain), np.int64) + 1)
-    lettered = np.bincount(row, weights=points[1:] > 0, minlength=len(plain)) > 0
-    first, second, third = points[:-2], points[1:-1], points[2:]
-    grams = words.mix(first | second << np.uint64(21) | third << np.uint64(42))
-    real = (second > 0) & ((first > 0) | (third > 0))
-    return grams[real], row[: len(grams)][real], lettered
+    joined = "\0".join(["", *plain, ""])
+    ends = np.cumsum(np.fromiter(map(len, plain), np.int64, len(plain)) + 1)
+    for low in range(0, len(joined) - 2, WINDOW_CHARS):
+        part = joined[low : low + WINDOW_CHARS + 2].encode("utf-32-le", "replace")
+        points = _letters()[np.frombuffer(part, np.uint32)].astype(np.uint64)
+        first, second, third = points[:-2], points[1:-1], points[2:]
+        row = np.searchsorted(ends, np.arange(low, low + len(second)), side="right")
+        grams = words.mix(first | second << np.uint64(21) | third << np.uint64(42))
+        real = (second > 0) & ((first > 0) | (third > 0))
+        yield grams[real], row[real], np.bincount(row, weights=second > 0, minlength=len(plain))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, texts in slices(batch["text"]):
-            grams, row, _ = trigrams(texts)
             lang = batch["lang"].slice(low, len(texts)).dictionary_encode()
-            codes = lang.indices.to_numpy()[row]
-            for code, name in enumerate(lang.dictionary.to_pylist()):
-                found, count = np.unique(grams[codes == code], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([name] * len(found), pa.string()),
-                        pa.array(found.view(np.int64)),
-                        pa.array(count, pa.int64()),
-                    ],
-                    names=["lang", "gram", "n"],
-                )
+            for grams, row, _ in trigrams(texts):
+                codes = lang.indices.to_numpy()[row]
+                for code, name in enumerate(lang.dictionary.to_pylist()):
+                    found, count = np.unique(grams[codes == code], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([name] * len(found), pa.string()),
+                            pa.array(found.view(np.int64)),
+                            pa.array(count, pa.int64()),
+                        ],
+                        names=["lang", "gram", "n"],
+                    )
 
 
 class Filters(NamedTuple):
@@ -108,22 +112,25 @@ def build_filters(
 
 def identify(texts: pa.Array, filters: Filters) -> tuple[list[str], np.ndarray]:
     """The language of each text and its share of the evidence for the best two."""
-    grams, row, lettered = trigrams(texts)
-    total = np.bincount(row, minlength=len(texts))
-    present = np.full((len(filters.slots), len(grams)), ~np.uint64(0))
-    for place in _places(grams):
-        present &= filters.slots[:, place]
+    total, letters = np.zeros(len(texts)), np.zeros(len(texts))
+    seen = np.zeros((len(filters.languages), len(texts)))
+    for grams, row, lettered in trigrams(texts):
+        letters += lettered
+        total += np.bincount(row, minlength=len(texts))
+        present = np.full((len(filters.slots), len(grams)), ~np.uint64(0))
+        for place in _places(grams):
+            present &= filters.slots[:, place]
+        for i in range(len(seen)):
+            bits = present[i // 64] >> np.uint64(i % 64) & np.uint64(1)
+            seen[i] += np.bincount(row, weights=bits, minlength=len(texts))
     evidence = np.zeros((len(filters.languages) + 1, len(texts)))
     for i, (chance, usual) in enumerate(zip(filters.chance, filters.usual, strict=True)):
-        bits = present[i // 64] >> np.uint64(i % 64) & np.uint64(1)
-        seen = np.bincount(row, weights=bits, minlength=len(texts))
-        true = np.maximum(seen - chance * total, 0) / (1 - chance)
-        evidence[i] = true / usual
+        evidence[i] = np.maximum(seen[i] - chance * total, 0) / (1 - chance) / usual
     best = evidence[:-1].argmax(axis=0) if filters.languages else np.zeros(len(texts), int)
     ranked = np.sort(evidence, axis=0)
     top, next_ = ranked[-1], ranked[-2] if filters.languages else ranked[-1]
     score = np.divide(top, top + next_, out=np.zeros(len(texts)), where=top > 0)
-    known = lettered if filters.languages else np.zeros(len(texts), bool)
+    known = letters > 0 if filters.languages else np.zeros(len(texts), bool)
     names = [filters.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
     return names, np.where(known, score, 0.0)
 

@@ -165,8 +165,9 @@ class WordMemory:
 
     Natural text repeats its words, so slow work per word (a tokenizer, a
     pattern) is done once for each distinct one.  ``compute`` takes a list of
-    byte strings and returns one array of numbers for each.  At ``limit`` words
-    the memory starts afresh, which bounds it and changes no result.
+    byte strings and returns one array of numbers for each.  At ``limit`` words,
+    or four times as many numbers, the memory starts afresh, which bounds it and
+    changes no result.
     """
 
     def __init__(self, compute: Callable[[list[bytes]], list], limit: int = 2_000_000):
@@ -196,7 +197,7 @@ class WordMemory:
         keys, first, back = np.unique(
             hash_spans(part, begin, end, EXACT), return_index=True, return_inverse=True
         )
-        if len(self._keys) + len(keys) > self._limit:
+        if len(self._keys) + len(keys) > self._limit or len(self._values) > 4 * self._limit:
             self._forget()
         at = np.searchsorted(self._keys, keys)
         known = at < len(self._keys)
