@@ -37,3 +37,13 @@ def test_pieces_equal_whole_texts(name, window, monkeypatch):
     for text, a, b in zip(texts, got, expected, strict=True):
         assert a == b, repr(text)
     assert np.array_equal(encoder.counts(pa.array(texts)), [len(e) for e in expected])
+
+
+def test_memory_of_long_pieces_is_bounded():
+    # Text without spaces, whose pieces never come back.
+    memory = words.WordMemory(lambda pieces: [list(p) for p in pieces], limit=1000)
+    for i in range(50):
+        data, _ = words.text_bytes(pa.array([f"{i}-" + "x" * 997]))
+        values, sizes = memory.values(data, np.array([0]), np.array([len(data)]))
+        assert values.tolist() == data.tolist() and sizes.tolist() == [len(data)]
+        assert len(memory._values) <= 4 * 1000 + len(data)
