@@ -89,15 +89,17 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame) -> DataFrame:
     return unseen.select("blob", "text").mapInArrow(_scan, LEDGER_SCHEMA)
 
 
-def secrets_by_document(documents: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """The secrets in every document.
+def secrets_by_document(
+    documents: DataFrame, ledger: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The secrets in every document, and what a run adds to the ledger.
 
-    Takes doc_id and text.  Returns one row for each row: doc_id, blob, findings
-    (kind, start and end of each, in code points, the end exclusive).  A null text
-    is empty.  Rows with one text share its findings.
+    Takes doc_id and text.  The first result has one row for each row: doc_id, blob,
+    findings (kind, start and end of each, in code points, the end exclusive).  A null
+    text is empty.  Rows with one text share its findings.
 
-    What ``ledger`` has isn't scanned again.  To carry a ledger from run to run,
-    append the result of ``scan_unseen`` to it and pass it here.
+    What ``ledger`` has isn't scanned again.  The second result holds the contents
+    that were new; append it to the ledger and pass that with the next version.
     """
     spark = documents.sparkSession
     work = Workspace(spark, "secrets")
@@ -106,12 +108,13 @@ def secrets_by_document(documents: DataFrame, ledger: DataFrame | None = None) -
     added = work.keep(scan_unseen(documents, ledger))
     known = ledger.where(F.col("rule_version") == RULE_VERSION).union(added)
     paths = addressed(documents.select("doc_id", "text")).select("doc_id", "blob")
-    return paths.join(known.drop("rule_version"), "blob").select("doc_id", "blob", "findings")
+    found = paths.join(known.drop("rule_version"), "blob").select("doc_id", "blob", "findings")
+    return found, added
 
 
 def secret_digest(documents: DataFrame) -> DataFrame:
     """Counts of secrets by kind and their places, as text and as a digest."""
-    found = secrets_by_document(documents)
+    found, _ = secrets_by_document(documents)
     places = F.concat_ws(
         ",", F.transform("findings", lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
     )
