@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
+from triplake.functions.text import case_fold
 from triplake import session
 from triplake.functions.numeric import delay_minutes_from_seconds, round_ratio2
 from triplake.functions.timeparse import instant_to_text, parse_iso_instant, utc_date
@@ -58,3 +59,11 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date(F.col("t"))).first()[0] == dt.date(2024, 9, 21)
     finally:
         session.prepare(spark)
+
+
+def test_case_folding_equals_the_full_one(spark):
+    names = ["ΟΔΟΣ", "οδοσ", "οδος", "STRAẞE", "straße", "ﬁn", "ılık", "İzmir", "I", "Éa", "ſ", "ŉ", None, ""]
+    names += [chr(i) for i in [*range(32, 0x180), *range(0x391, 0x3CA), *range(0x410, 0x450)]]
+    rows = spark.createDataFrame([(n,) for n in names], "name string")
+    found = rows.select("name", case_fold(F.col("name")).alias("folded")).collect()
+    assert [(r.name, r.folded) for r in found if r.folded != (r.name and r.name.casefold())] == []

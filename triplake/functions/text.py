@@ -23,8 +23,14 @@ def is_blank(col: Column) -> Column:
 
 
 def case_fold(col: Column) -> Column:
-    """Lower case, plus the full case-folding of sharp s (ß and ẞ fold to 'ss')."""
-    return F.replace(F.lower(col), F.lit("ß"), F.lit("ss"))
+    """Full case folding: sharp s becomes ss, ligatures their letters, final sigma a sigma.
+
+    Upper case spells such letters out.  The dotless i would become a dotted one there,
+    so it stands aside as a private character.  Putting it back between the two changes
+    of case also keeps Spark from merging them.
+    """
+    spelled = F.upper(F.translate(F.lower(col), "ı", "\ue000"))
+    return F.translate(F.lower(F.translate(spelled, "\ue000", "ı")), "ς", "σ")
 
 
 def tidy_name(col: Column) -> Column:
