@@ -34,6 +34,9 @@ def test_a_batch_publishes_changed_trips_only_and_state_outlives_a_restart(spark
     assert run([("held", 10, "s"), ("late", "09", "x"), ("new", 10, "a"), ("new", 11, "b")]) == (0, [("new", "b")])
     # After the restart old and repeated updates publish nothing.
     assert run([("new", 11, "b"), ("new", 10, "c"), ("held", 11, "t")]) == (1, [("held", "t")])
+    # At equal times an update replaces the starting row, and then the greater event id wins.
+    assert run([("late", 10, "a")]) == (2, [("late", "a")])
+    assert run([("late", 10, "s"), ("held", 11, "a")]) == (3, [("late", "s")])
 
 
 def test_silver_with_the_feed_on_top_equals_the_merged_table(spark, sf0001):

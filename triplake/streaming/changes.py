@@ -1,19 +1,15 @@
 """A feed of trips whose state changes while updates stream in.
 
 Spark's state store keeps the newest update of every trip, in order of the stream's
-checkpoint.  A micro-batch looks up only the trips it has updates for and publishes those
-that changed, once each, so its work follows its own size and not that of Silver.  Late
-and repeated updates lose against what is stored and publish nothing.
+checkpoint, with the time of the micro-batch that brought it.  A micro-batch publishes the
+trips whose newest update it brought, once each.  Late and repeated updates lose against what
+is stored and publish nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from triplake import schema, session
 from triplake.operators import rules
@@ -21,82 +17,39 @@ from triplake.sources import fs, storage
 from triplake.streaming.sources import batch_folder
 
 FEED = "trip_changes"
+STARTS = "trip_starts"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# What is published of a trip.  Its order decides which update is newer, and from_update
-# stands behind the time: at equal times an update replaces a row of the starting table.
 PUBLISHED = ["event_timestamp", "event_id", "current_station_id", "delay_minutes", "delay_status"]
-_STATE = T.StructType(
-    [
-        T.StructField("at", T.LongType()),
-        T.StructField("from_update", T.BooleanType()),
-        T.StructField("event_id", T.StringType()),
-        T.StructField("delay_minutes", T.DoubleType()),
-        T.StructField("current_station_id", T.StringType()),
-        T.StructField("delay_status", T.StringType()),
-    ]
-)
-_ORDER = ["at", "from_update", "event_id", "delay_minutes", "current_station_id"]
-
-
-def _place(state: Row) -> tuple:
-    """A state's place in time; null is lowest."""
-    return tuple((value is not None, value) for value in (state[c] for c in _ORDER))
-
-
-def _newer(a: Row, b: Row) -> bool:
-    for (a_known, x), (b_known, y) in zip(_place(a), _place(b), strict=True):
-        if a_known != b_known:
-            return a_known
-        if a_known and x != y:
-            return x > y
-    return False
-
-
-class NewestUpdate(StatefulProcessor):
-    """Keeps a trip's newest update and returns it when that changes."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._newest = handle.getValueState("newest", _STATE)
-
-    def _held(self) -> Row | None:
-        if not self._newest.exists():
-            return None
-        return Row(*_STATE.names)(*self._newest.get())
-
-    def _fold(self, rows: Iterator[Row]) -> tuple[Row | None, Row | None]:
-        before = held = self._held()
-        for row in rows:
-            if held is None or _newer(row, held):
-                held = row
-        if held is not before:
-            self._newest.update(tuple(held[c] for c in _STATE.names))
-        return before, held
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self._fold([initialState])
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        before, after = self._fold(rows)
-        shown = [c for c in after.asDict() if c not in ("trip_id", "from_update")]
-        if before is None or any(before[c] != after[c] for c in shown):
-            yield Row(trip_id=key[0], **{c: after[c] for c in shown})
-
-    def close(self) -> None:
-        pass
-
-
-def _states(rows: DataFrame, from_update: bool) -> DataFrame:
-    return rows.where("trip_id is not null").select(
-        "trip_id",
-        F.unix_micros("event_timestamp").alias("at"),
-        F.lit(from_update).alias("from_update"),
-        "event_id",
-        "delay_minutes",
-        "current_station_id",
-        "delay_status",
-    )
+# The greatest of these is the newest; null is lowest.
+_ORDER = ["event_timestamp", "event_id", "delay_minutes", "current_station_id", "delay_status"]
+
+
+def _starting_states(silver: DataFrame, path: str) -> DataFrame:
+    """The newest row of every trip when the feed began, stored by its first run."""
+    spark = silver.sparkSession
+    if not fs.exists(spark, f"{path}/_SUCCESS"):
+        newest = F.max(F.struct(*_ORDER)).alias("start")
+        trips = silver.where("trip_id is not null").groupBy("trip_id").agg(newest)
+        trips.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _changed(newest: DataFrame, starts: DataFrame, published: DataFrame) -> DataFrame:
+    """Rows of ``newest`` that change what is known of their trip.
+
+    At equal times an update replaces a row of the starting table.  One that equals it changes
+    something only if another state was published in between.
+    """
+    known = published.select("trip_id").distinct().withColumn("is_published", F.lit(True))
+    rows = newest.join(starts, "trip_id", "left").join(known, "trip_id", "left")
+    at = F.col("start.event_timestamp")
+    same = F.lit(True)
+    for c in PUBLISHED:
+        same = same & F.col(c).eqNullSafe(F.col(f"start.{c}"))
+    began_so = F.col("start").isNotNull() & same & F.col("is_published").isNull()
+    return rows.where((at.isNull() | (F.col("event_timestamp") >= at)) & ~began_so)
 
 
 def start_change_feed(
@@ -111,26 +64,20 @@ def start_change_feed(
     A repeated micro-batch replaces what it published before.
     """
     spark = bronze_stream.sparkSession
+    starts = _starting_states(silver, f"{paths.state}/{STARTS}")
     valid = rules.temporal_valid(rules.usable_parsed(bronze_stream))
-    updates = _states(rules.delay_rule(valid, threshold), from_update=True)
-    # The state of a trip starts from one row, though the table may repeat it.
-    order = F.struct(*_ORDER, "delay_status")
-    start = _states(silver, from_update=False).groupBy("trip_id").agg(F.max(order).alias("s"))
-    changed = updates.groupBy("trip_id").transformWithState(
-        statefulProcessor=NewestUpdate(),
-        outputStructType=(
-            "trip_id string, at bigint, event_id string, delay_minutes double, "
-            "current_station_id string, delay_status string"
-        ),
-        outputMode="Update",
-        timeMode="None",
-        initialState=start.select("trip_id", "s.*").groupBy("trip_id"),
-    )
+    # Within a micro-batch this time is fixed, also when it is repeated.  Of equal updates the
+    # first one brought stays.
+    earlier = -F.unix_micros(F.current_timestamp())
+    updates = rules.delay_rule(valid, threshold).withColumn("brought", earlier)
+    newest = updates.groupBy("trip_id").agg(F.max(F.struct(*_ORDER, "brought")).alias("s"))
+    changed = newest.where(F.col("s.brought") == earlier)
 
     def publish(rows: DataFrame, batch_id: int) -> None:
-        shown = rows.withColumn("event_timestamp", F.timestamp_micros("at"))
+        before = published_changes(rows.sparkSession, paths).where(F.col("batch_id") < batch_id)
+        news = _changed(rows.select("trip_id", "s.*"), starts, before)
         target = batch_folder(f"{paths.state}/{FEED}", batch_id)
-        shown.select("trip_id", *PUBLISHED).write.mode("overwrite").parquet(target)
+        news.select("trip_id", *PUBLISHED).write.mode("overwrite").parquet(target)
 
     # A query keeps the settings it starts with, so others of the session aren't affected.
     provider = spark.conf.get(_PROVIDER)
