@@ -140,6 +140,28 @@ def test_running_totals_survive_a_restart(spark, tmp_path):
     ]
 
 
+def test_a_small_load_writes_its_updates_only(spark, tmp_path):
+    at = dt.datetime(2024, 9, 21, 10, tzinfo=UTC)
+    store = storage.SilverStore(spark, str(tmp_path / "silver"))
+    trip = dict(event_timestamp=at, trip_date=at.date(), delay_status="ON_TIME")
+    store.commit(silver_rows(spark, [dict(trip, trip_id=f"T{i}", event_id=f"{i * 7919 % 1000}") for i in range(3000)]))
+    later = dict(trip, event_timestamp=at + dt.timedelta(hours=1), delay_status="DELAYED")
+    older = dict(trip, event_timestamp=at - dt.timedelta(hours=1), delay_status="DELAYED")
+    store.write_updates(silver_rows(spark, [dict(later, trip_id="T1"), dict(older, trip_id="T2")]), 1)
+    store.write_updates(silver_rows(spark, [dict(later, trip_id="new")]), 2)
+    assert store.versions() == [0, 1, 2]
+    assert not store.merge_is_due(1)
+
+    def delayed(version=None):
+        return sorted(r["trip_id"] for r in store.read(version).where("delay_status = 'DELAYED'").collect())
+
+    assert (delayed(0), delayed(1), delayed()) == ([], ["T1"], ["T1", "new"])
+    assert (store.read(1).count(), store.read().count()) == (3000, 3001)
+    # A table written whole starts anew.
+    store.commit(store.read(origin=True))
+    assert (delayed(), store.merge_is_due(3)) == (["T1", "new"], False)
+
+
 def test_a_trip_that_flips_gives_one_alert(spark, tmp_path):
     def update(trip, hour, minutes_late):
         return dict(

@@ -279,12 +279,13 @@ def replay_by_ingest_day(
     """Load Bronze one ingest day at a time in newest mode, as scheduled runs do.
 
     Each day's load uses load_time = midnight UTC after that day and commits
-    its own Silver version on top of the previous day's.  Bronze is parsed,
+    its own Silver version on top of the previous day's.  A day's version holds the
+    day's newest update of each trip; the table is written whole only when such updates
+    outweigh it, and at the end, so a day's work follows its own size.  Bronze is parsed,
     quarantined and guarded once: quarantined rows and temporal rejects are
     written in one job each, partitioned by ingest day (each day's rejects
     written once), and the valid, delay-annotated rows are staged partitioned
-    by ingest day, so each daily merge reads only its own partition plus the
-    previous version.  The driver loops over the list of days only.
+    by ingest day, so each daily load reads only its own partition.  The driver loops over the list of days only.
     """
     staging = f"{paths.state}/replay_staging"
     tagged = _stored_tags(bronze)
@@ -308,16 +309,14 @@ def replay_by_ingest_day(
     finally:
         tagged.unpersist()
     days = [r[0] for r in bronze.select("ingest_date").distinct().orderBy("ingest_date").collect()]
-    store.write_version(initial, 0)
-    version = 0
+    version = first = store.commit(initial)
     staged = spark.read.parquet(staging)
-    for day in days:
-        if day is None:
-            continue
+    days = [day for day in days if day is not None]
+    for version, day in enumerate(days, first + 1):
         source = staged.filter(F.col("_ingest_date") == F.lit(day)).drop("_ingest_date")
-        merged = merge(store.read(version, origin=True), source, "newest")
-        store.write_version(merged, version + 1)
-        version += 1
+        store.write_updates(state.latest_per_trip(source), version)
+        if day == days[-1] or store.merge_is_due(version):
+            store.write_version(store.read(version, origin=True), version)
     return LoadResult(store.read(version), version, {})
 
 

@@ -1,4 +1,4 @@
-"""Minimal Hadoop FileSystem access (exists / list) for any Hadoop URI."""
+"""Minimal Hadoop FileSystem access (exists / list / size) for any Hadoop URI."""
 
 from __future__ import annotations
 
@@ -25,6 +25,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, p = _fs_and_path(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds at least one non-hidden file (recursively)."""
     fs, p = _fs_and_path(spark, path)

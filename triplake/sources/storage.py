@@ -9,9 +9,10 @@
 * Temporal dead-letter store and quarantine: JSON lines, one folder per load
   (or micro-batch), overwritten by a rerun of that load so nothing is
   appended twice.
-* Silver: a versioned current-state table.  Each commit writes a complete
+* Silver: a versioned current-state table.  A commit writes a complete
   new version folder (Parquet, partitioned by ``trip_date``, files sorted by
-  ``trip_id`` so point lookups skip row groups); the newest version with a
+  ``trip_id`` so point lookups skip row groups) or, for a small load, only its
+  updates, which readers merge; the newest version with a
   ``_SUCCESS`` marker is current.  A reader bound to a version never sees a
   half-written one, and a trip that moves date exists only in its new
   partition.
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 
 from triplake import schema
 from triplake.functions.timeparse import instant_to_text
-from triplake.operators.state import FROM_UPDATE
+from triplake.operators.state import FROM_UPDATE, upsert_newest
 from triplake.sources import fs
 
 
@@ -222,15 +223,21 @@ class SilverStore:
     def _version_path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
 
-    def versions(self) -> list[int]:
-        """Committed versions, oldest first."""
+    def _updates_path(self, version: int) -> str:
+        return f"{self.root}/u{version:08d}"
+
+    def _committed(self, kind: str) -> list[int]:
         out = []
         for name in fs.list_children(self.spark, self.root):
-            if name.startswith("v") and name[1:].isdigit():
+            if name.startswith(kind) and name[1:].isdigit():
                 if fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
                     out.append(int(name[1:]))
         return sorted(out)
 
+    def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
+        return sorted({*self._committed("v"), *self._committed("u")})
+
     def current_version(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
@@ -263,6 +270,24 @@ class SilverStore:
         )
         return path
 
+    def write_updates(self, updates: DataFrame, version: int) -> None:
+        """Write ``version`` as the one before with ``updates`` merged in, newest row first.
+
+        Only the updates are written, so a small load into a large table stays small.
+        """
+        updates.select(*schema.SILVER_COLUMNS).write.mode("overwrite").parquet(self._updates_path(version))
+
+    def merge_is_due(self, version: int) -> bool:
+        """Whether the updates that readers of ``version`` merge outweigh the table below them."""
+        whole, updates = self._parts(version)
+        size = sum(fs.size(self.spark, self._updates_path(v)) for v in updates)
+        return size > fs.size(self.spark, self._version_path(whole))
+
+    def _parts(self, version: int) -> tuple[int, list[int]]:
+        """The last complete version up to ``version`` and those of updates after it."""
+        whole = max((v for v in self._committed("v") if v <= version), default=version)
+        return whole, [v for v in self._committed("u") if whole < v <= version]
+
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number."""
         current = self.current_version()
@@ -282,5 +307,10 @@ class SilverStore:
             raise SilverNotReady(f"no Silver table at {self.root}")
         extra = [T.StructField(FROM_UPDATE, T.BooleanType())] if origin else []
         stored = T.StructType([*schema.SILVER_SCHEMA, *extra])
-        df = self.spark.read.schema(stored).parquet(self._version_path(version))
-        return df.select(*[f.name for f in stored])
+        whole, updates = self._parts(version)
+        if not updates:
+            df = self.spark.read.schema(stored).parquet(self._version_path(whole))
+            return df.select(*[f.name for f in stored])
+        changes = self.spark.read.schema(schema.SILVER_SCHEMA).parquet(*map(self._updates_path, updates))
+        merged = upsert_newest(self.read(whole, origin=True), changes)
+        return merged.select(*[f.name for f in stored])
