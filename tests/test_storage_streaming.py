@@ -12,6 +12,7 @@ from triplake.plans import gate, load
 from triplake.plans.view import SilverView
 from triplake.sources import storage
 from triplake.streaming import gate as sgate
+from triplake.streaming import jobs as stream_jobs
 from triplake.streaming import silver as ssilver
 from triplake.streaming.sources import latest_batch, read_stream, received_schema, stage_as_files
 
@@ -140,6 +141,26 @@ def test_running_totals_survive_a_restart(spark, tmp_path):
     ]
 
 
+def test_a_larger_backlog_takes_larger_micro_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_jobs.session, "new_work_dir", lambda spark, purpose: str(tmp_path / purpose))
+    day = F.date_add(F.lit("2024-09-21").cast("date"), F.when(F.col("id") < 90, 0).otherwise(1))
+    table = spark.range(120).select("id", day.alias("day"))
+    sizes = []
+
+    def start(stream, paths, checkpoint):
+        def count(rows, batch_id):
+            sizes.append(rows.count())
+
+        writer = stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+        return writer.trigger(availableNow=True).start()
+
+    stream_jobs._two_phase(spark, table, "day", start, "backlog", table.schema, file_rows=5)
+    assert sum(sizes) == 120
+    assert 2 < len(sizes) <= 2 * stream_jobs.BACKLOG_BATCHES
+    # Neither does one large day end in one micro-batch.
+    assert max(sizes) < 60
+
+
 def test_a_small_load_writes_its_updates_only(spark, tmp_path):
     at = dt.datetime(2024, 9, 21, 10, tzinfo=UTC)
     store = storage.SilverStore(spark, str(tmp_path / "silver"))

@@ -19,11 +19,17 @@ from triplake.streaming import gate as sgate
 from triplake.streaming import silver as ssilver
 from triplake.streaming.sources import latest_batch, read_stream, received_schema, stage_as_files
 
-# A staged file, and so a micro-batch, has about this many rows at any table size.
+# A staged file has about this many rows at any table size.
 FILE_ROWS = 50_000
+# A backlog is caught up in at most this many micro-batches, each of many files.  Every one of
+# them also works on the state so far, which grows with the table as well: if their number grew
+# too, the work would grow with the square of the table.
+BACKLOG_BATCHES = 4
 
 
-def _two_phase(spark: SparkSession, table: DataFrame, order_by: str, start, purpose: str, schema_):
+def _two_phase(
+    spark: SparkSession, table: DataFrame, order_by: str, start, purpose: str, schema_, file_rows: int = FILE_ROWS
+):
     """Stage ``table`` in two phases and run ``start(stream, checkpoint)`` after each."""
     paths = storage.LakePaths(session.new_work_dir(spark, purpose))
     src = f"{paths.root}/source"
@@ -31,8 +37,9 @@ def _two_phase(spark: SparkSession, table: DataFrame, order_by: str, start, purp
     middle = table.agg(F.percentile_approx(order_by, 0.5)).first()[0]
     late = F.coalesce(F.col(order_by) > F.lit(middle), F.lit(False))
     for part in (table.where(~late), table.where(late)):
-        stage_as_files(part, src, part.count() // FILE_ROWS + 1, order_by)
-        query = start(read_stream(spark, src, schema_), paths, checkpoint)
+        files = part.count() // file_rows + 1
+        stage_as_files(part, src, files, order_by)
+        query = start(read_stream(spark, src, schema_, -(-files // BACKLOG_BATCHES)), paths, checkpoint)
         query.awaitTermination()
     return paths
 
@@ -43,28 +50,27 @@ def _requests(spark, data_dir):
     return req.select(*[f.name for f in received_schema()])
 
 
+def _stream_requests(spark: SparkSession, data_dir: str, start, purpose: str):
+    requests = _requests(spark, data_dir)
+    return _two_phase(spark, requests, "received_at", start, purpose, received_schema())
+
+
 def ingest_gate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate ingest_requests as a stream with a restart; per-request results."""
-    paths = _two_phase(
-        spark, _requests(spark, data_dir), "received_at", sgate.start_gate_stream, "gate-stream", received_schema()
-    )
+    paths = _stream_requests(spark, data_dir, sgate.start_gate_stream, "gate-stream")
     return sgate.gate_results(spark, paths)
 
 
 def stream_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-source totals from a streamed gate, after the last micro-batch."""
-    paths = _two_phase(
-        spark, _requests(spark, data_dir), "received_at", sgate.start_scoreboard_stream, "scoreboard", received_schema()
-    )
+    paths = _stream_requests(spark, data_dir, sgate.start_scoreboard_stream, "scoreboard")
     rows = spark.read.parquet(f"{paths.state}/{sgate.SCOREBOARD}")
     return latest_batch(rows)
 
 
 def stream_dlq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rejected-element counts by reason, maintained across micro-batches."""
-    paths = _two_phase(
-        spark, _requests(spark, data_dir), "received_at", sgate.start_dlq_monitor_stream, "dlq-monitor", received_schema()
-    )
+    paths = _stream_requests(spark, data_dir, sgate.start_dlq_monitor_stream, "dlq-monitor")
     rows = spark.read.parquet(f"{paths.state}/{sgate.DLQ_MONITOR}")
     return latest_batch(rows)
 

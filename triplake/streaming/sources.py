@@ -11,9 +11,11 @@ def stage_as_files(df: DataFrame, path: str, files: int, order_by: str | None =
     """Append ``df`` to ``path`` as ``files`` Parquet files (range-split by ``order_by``).
 
     Used to replay an existing table as a stream source; a later call can
-    add more files that a restarted stream then picks up.
+    add more files that a restarted stream then picks up.  Rows that are equal in
+    ``order_by`` may lie in several files, so a large day doesn't make a large file.
     """
-    out = df.repartitionByRange(files, order_by) if order_by else df.repartition(files)
+    spread = F.xxhash64(*df.columns)
+    out = df.repartitionByRange(files, order_by, spread) if order_by else df.repartition(files)
     out.write.mode("append").parquet(path)
 
 
