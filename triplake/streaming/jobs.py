@@ -19,8 +19,10 @@ from triplake.streaming import gate as sgate
 from triplake.streaming import silver as ssilver
 from triplake.streaming.sources import latest_batch, read_stream, received_schema, stage_as_files
 
-# A staged file has about this many rows at any table size.
+# A staged file has about this many rows at any table size.  A file is read by one task, and
+# a request holds many elements to judge.
 FILE_ROWS = 50_000
+REQUEST_FILE_ROWS = 1_000
 # A backlog is caught up in at most this many micro-batches, each of many files.  Every one of
 # them also works on the state so far, which grows with the table as well: if their number grew
 # too, the work would grow with the square of the table.
@@ -52,7 +54,7 @@ def _requests(spark, data_dir):
 
 def _stream_requests(spark: SparkSession, data_dir: str, start, purpose: str):
     requests = _requests(spark, data_dir)
-    return _two_phase(spark, requests, "received_at", start, purpose, received_schema())
+    return _two_phase(spark, requests, "received_at", start, purpose, received_schema(), REQUEST_FILE_ROWS)
 
 
 def ingest_gate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
