@@ -178,9 +178,14 @@ def test_a_small_load_writes_its_updates_only(spark, tmp_path):
 
     assert (delayed(0), delayed(1), delayed()) == ([], ["T1"], ["T1", "new"])
     assert (store.read(1).count(), store.read().count()) == (3000, 3001)
+    # A copy loaded later leaves the load time as it is.
+    for version, day in ((3, 22), (4, 23)):
+        copy = dict(later, trip_id="T5", processed_at=dt.datetime(2024, 9, day, tzinfo=UTC))
+        store.write_updates(silver_rows(spark, [copy]), version)
+    assert store.read(4).where("trip_id = 'T5'").first()["processed_at"].day == 22
     # A table written whole starts anew.
     store.commit(store.read(origin=True))
-    assert (delayed(), store.merge_is_due(3)) == (["T1", "new"], False)
+    assert (delayed(), store.merge_is_due(5)) == (["T1", "T5", "new"], False)
 
 
 def test_a_trip_that_flips_gives_one_alert(spark, tmp_path):

@@ -91,7 +91,8 @@ def upsert_newest(target: DataFrame, source: DataFrame) -> DataFrame:
     Order: event_timestamp; on a tie an update before a row that was in Silver
     from the start; among the latter processed_at; then event_id; nulls lowest.
     When an update was loaded never decides, so the result of several merges
-    doesn't depend on how the updates were split among them.
+    doesn't depend on how the updates were split among them.  Only of updates that are
+    equal in all else does the one loaded first stay, with its load time.
     Repeated target trip ids collapse to one row; null-key target rows are
     kept unchanged.  ``source`` may hold several rows per trip (e.g. every
     valid update of a load, all stamped with one load time): the same window
@@ -107,6 +108,7 @@ def upsert_newest(target: DataFrame, source: DataFrame) -> DataFrame:
         F.when(~F.col(FROM_UPDATE), F.col("processed_at")).desc_nulls_last(),
         F.col("event_id").desc_nulls_last(),
         *_tie_break(),
+        F.col("processed_at").asc_nulls_last(),
     )
     newest = both.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
     return newest.unionByName(null_keys)
